@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.scalars import with_scalars
+
 
 def check_unique(df: DataFrame, table_name: str, keys: Sequence[str]) -> DataFrame:
     """One row: rows, key values held by more than one row, rows with a NULL key part, passed."""
@@ -20,7 +22,7 @@ def check_unique(df: DataFrame, table_name: str, keys: Sequence[str]) -> DataFra
     per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     dupes = per_key.agg(F.count_if(F.col("_n") > 1).alias("duplicate_keys"))
     totals = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(any_null).alias("null_keys"))
-    return totals.crossJoin(dupes).select(
+    return with_scalars(totals, dupes).select(
         F.lit(table_name).alias("table_name"), F.lit(",".join(keys)).alias("key_columns"),
         F.col("rows").cast("bigint"), F.col("duplicate_keys").cast("bigint"), F.col("null_keys").cast("bigint"),
         ((F.col("duplicate_keys") == 0) & (F.col("null_keys") == 0)).alias("passed"))

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
+from ledgerline.operators.scalars import with_scalars
+
 
 def _beta_continued_fraction(a: float, b: float, x: float) -> float:
     """Continued fraction of the incomplete beta function (modified Lentz method)."""
@@ -155,9 +157,9 @@ def anova_from_moments(moments: DataFrame) -> DataFrame:
     totals = test.agg(F.count("*").alias("k"), F.sum("n").alias("N"),
                       (F.sum(F.col("mean") * F.col("n")) / F.sum("n")).alias("grand"),
                       F.sum("ss").alias("ssw"))
-    ssb = (test.crossJoin(F.broadcast(totals.select("grand")))
-           .agg(F.sum(F.col("n") * (F.col("mean") - F.col("grand")) ** 2).alias("ssb")))
-    joined = totals.crossJoin(ssb)
+    grand = totals.select("grand").scalar()
+    ssb = test.agg(F.sum(F.col("n") * (F.col("mean") - grand) ** 2).alias("ssb"))
+    joined = with_scalars(totals, ssb)
     k, n = F.col("k"), F.col("N")
     f_stat = F.when((k > 1) & (n > k), F.try_divide(F.col("ssb") / (k - 1), F.col("ssw") / (n - k)))
     return joined.select(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.ranking import global_rank, rank_by_value
+from ledgerline.operators.scalars import with_scalars
 from ledgerline.operators.stats import anova_from_moments, group_moments
 
 TOP_CATEGORIES = 10
@@ -81,7 +82,7 @@ def anova_price_by_category(fact_order_items: DataFrame, dim_product: DataFrame)
     extremes = moments.agg(
         F.min_by(F.struct(name, F.col("mean")), F.struct(-F.col("mean"), name)).alias("_hi"),
         F.min_by(F.struct(name, F.col("mean")), F.struct(F.col("mean"), name)).alias("_lo"))
-    return test.crossJoin(extremes).select(
+    return with_scalars(test, extremes).select(
         "f_statistic", "p_value", "n_groups",
         F.col("_hi.product_category_name").alias("highest_avg_price_category"),
         F.round("_hi.mean", 2).alias("highest_avg_price"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.scalars import with_scalars
 from ledgerline.operators.stats import fixed_effects_regress, linregress, welch_from_moments
 
 SCATTER_POINTS = 1000
@@ -49,9 +50,9 @@ def delay_review_regression(dataset: DataFrame) -> DataFrame:
     fixed = fixed_effects_regress(dataset, "delivery_delay_days", "review_score", "customer_state") \
         .select(F.lit("state_fixed_effects").alias("model"), *cols)
     both = pooled.unionByName(fixed)
-    slopes = pooled.select(F.col("slope").alias("_pooled")).crossJoin(fixed.select(F.col("slope").alias("_fixed")))
-    confound = F.when(F.col("_fixed") != 0, 100.0 * (F.col("_pooled") - F.col("_fixed")) / F.col("_fixed"))
-    return both.crossJoin(slopes).withColumn("confound_pct", confound).drop("_pooled", "_fixed")
+    pooled_slope, fixed_slope = pooled.select("slope").scalar(), fixed.select("slope").scalar()
+    confound = F.when(fixed_slope != 0, 100.0 * (pooled_slope - fixed_slope) / fixed_slope)
+    return both.withColumn("confound_pct", confound)
 
 
 def state_means(dataset: DataFrame) -> DataFrame:
@@ -81,12 +82,12 @@ def delay_review_scatter(demeaned: DataFrame, seed: int = SCATTER_SEED, points:
 
 def regression_line_ends(demeaned: DataFrame, regression: DataFrame) -> DataFrame:
     """End points of the fixed-effects line over the range of demeaned delays."""
-    slope = regression.filter(F.col("model") == "state_fixed_effects").select(F.col("slope").alias("_slope"))
+    slope = regression.filter(F.col("model") == "state_fixed_effects").select("slope").scalar()
     ends = demeaned.agg(F.min("delay_demeaned").alias("min"), F.max("delay_demeaned").alias("max"))
     stacked = ends.select(F.explode(F.array(
         F.struct(F.lit("min").alias("end"), F.col("min").alias("x")),
         F.struct(F.lit("max").alias("end"), F.col("max").alias("x")))).alias("e")).select("e.*")
-    return stacked.crossJoin(slope).select("end", "x", (F.col("_slope") * F.col("x")).alias("y"))
+    return stacked.select("end", "x", (slope * F.col("x")).alias("y"))
 
 
 def ttest_slow_states(dataset: DataFrame) -> DataFrame:
@@ -107,7 +108,7 @@ def ttest_slow_states(dataset: DataFrame) -> DataFrame:
         F.count_if(slow).alias("n1"), F.avg(F.when(slow, score)).alias("m1"), F.var_samp(F.when(slow, score)).alias("v1"),
         F.count_if(fast).alias("n2"), F.avg(F.when(fast, score)).alias("m2"), F.var_samp(F.when(fast, score)).alias("v2"))
     c = F.col
-    return groups.crossJoin(moments).select(
+    return with_scalars(groups, moments).select(
         "slow_states", c("n1").cast("bigint").alias("n_slow"), c("n2").cast("bigint").alias("n_fast"),
         F.round("m1", 3).alias("slow_avg_review"), F.round("m2", 3).alias("fast_avg_review"),
         "slow_avg_delay_days", "fast_avg_delay_days",

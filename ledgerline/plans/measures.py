@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.scalars import with_scalars
 from ledgerline.plans.rfm import AT_RISK_DAYS
 
 
@@ -45,7 +46,7 @@ def kpi_measures(fact_orders: DataFrame, fact_order_items: DataFrame, fact_revie
     risky = F.col("recency_days") > cutoff_days
     risk = rfm_base.agg(F.count_if(risky).alias("at_risk_customers"),
                         F.sum(F.when(risky, F.col("monetary"))).alias("at_risk_revenue"))
-    joined = orders.crossJoin(lines).crossJoin(reviews).crossJoin(customers).crossJoin(risk)
+    joined = with_scalars(orders, lines, reviews, customers, risk)
     rev = F.coalesce(F.col("rev"), F.lit(0)).cast("decimal(18,2)")
     return joined.select(
         F.col("total_orders").cast("bigint").alias("total_orders"), rev.alias("total_revenue"),
@@ -110,10 +111,10 @@ def dataset_overview(fact_orders: DataFrame, dim_customer: DataFrame, dim_produc
         F.sum(F.when(delivered, F.col("order_value"))).alias("delivered_revenue"),
         F.min("order_purchase_date").alias("first_purchase_date"),
         F.max("order_purchase_date").alias("last_purchase_date"))
-    dims = (dim_customer.agg(F.count(F.lit(1)).alias("total_customers"))
-            .crossJoin(dim_product.agg(F.count(F.lit(1)).alias("n_products")))
-            .crossJoin(dim_seller.agg(F.count(F.lit(1)).alias("n_sellers"))))
-    return orders.crossJoin(dims).select(
+    dims = [dim_customer.agg(F.count(F.lit(1)).alias("total_customers")),
+            dim_product.agg(F.count(F.lit(1)).alias("n_products")),
+            dim_seller.agg(F.count(F.lit(1)).alias("n_sellers"))]
+    return with_scalars(orders, *dims).select(
         F.col("total_orders").cast("bigint"), F.col("delivered_orders").cast("bigint"),
         F.col("total_customers").cast("bigint"), F.col("customers_with_delivered_order").cast("bigint"),
         F.coalesce("delivered_revenue", F.lit(0)).cast("decimal(18,2)").alias("delivered_revenue"),

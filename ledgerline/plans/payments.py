@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.ranking import rank_by_value
+from ledgerline.operators.scalars import with_scalars
 from ledgerline.operators.stats import anova_from_moments, group_moments
 
 
@@ -23,7 +24,7 @@ def anova_order_value_by_payment_type(fact_orders: DataFrame, primary: DataFrame
     rows = fact_orders.select("order_id", "order_value").join(primary.select("order_id", "payment_type"), "order_id")
     moments = group_moments(rows, "order_value", "payment_type")
     test = anova_from_moments(moments)
-    return moments.crossJoin(test).select(
+    return with_scalars(moments, test).select(
         "payment_type", F.col("n").cast("bigint").alias("orders"), F.round("mean", 2).alias("mean_order_value"),
         "f_statistic", "p_value", "n_groups").orderBy("payment_type")
 

@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators.scalars import with_scalars
 from ledgerline.plans.analytics import Analytics
 from ledgerline.plans.rfm import SEGMENTS
 from ledgerline.plans.star import default_output_dir, star_schema_load
@@ -40,10 +41,8 @@ def _one(df: DataFrame, name: str) -> DataFrame:
 
 
 def _combine(parts: list[DataFrame]) -> DataFrame:
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.crossJoin(part)
-    return result
+    """Side by side columns of one-row frames, as one row."""
+    return with_scalars(parts[0], *parts[1:])
 
 
 def segment_table(summary: DataFrame) -> DataFrame:
@@ -74,8 +73,8 @@ def findings(a: Analytics) -> DataFrame:
 
 def kpi_bundle(a: Analytics, seed: int = 42) -> DataFrame:
     """The dashboard's data: KPI tiles, chart tables and a JSON rendering of all of it."""
-    kpis = a.kpi_measures.crossJoin(a.month1_retention_headline.select("avg_month1_retention_pct")) \
-        .crossJoin(a.revenue_gini.select("gini"))
+    kpis = with_scalars(a.kpi_measures, a.month1_retention_headline.select("avg_month1_retention_pct"),
+                        a.revenue_gini.select("gini"))
     segments = segment_table(a.rfm_segment_summary)
     parts = [
         _one(kpis, "kpis"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.ranking import (ntile_of_position, quartile_of_position, reliable_checkpoint,
                                           with_global_position)
+from ledgerline.operators.scalars import with_scalars
 from ledgerline.operators.stats import gini_from_positions
 
 AT_RISK_DAYS = 180
@@ -37,10 +38,10 @@ def rfm_base(fact_orders: DataFrame) -> DataFrame:
         F.max("order_purchase_date").alias("last_order_date"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum("order_value").cast("decimal(18,2)").alias("monetary"))
-    snapshot = delivered.agg(F.max("order_purchase_date").alias("_snapshot"))
-    return (per_person.crossJoin(F.broadcast(snapshot))
-            .select("customer_unique_id", "last_order_date", F.col("frequency").cast("bigint").alias("frequency"),
-                    "monetary", F.datediff("_snapshot", "last_order_date").cast("int").alias("recency_days")))
+    snapshot = delivered.agg(F.max("order_purchase_date")).scalar()
+    return per_person.select(
+        "customer_unique_id", "last_order_date", F.col("frequency").cast("bigint").alias("frequency"),
+        "monetary", F.datediff(snapshot, F.col("last_order_date")).cast("int").alias("recency_days"))
 
 
 def rfm_positions(base: DataFrame) -> DataFrame:
@@ -113,19 +114,22 @@ def rfm_segment_summary(segments: DataFrame) -> DataFrame:
 def revenue_top_share(positions: DataFrame) -> DataFrame:
     """Share of spend held by the top 10 % / 20 % of customers: k = max(1, round-half-even(n*p)).
 
-    Uses the ascending spend positions: the k largest values sit at positions above n - k.
+    Uses the ascending spend positions: the k largest values sit at positions above n - k. All
+    fractions are summed in one aggregation pass (a conditional sum per fraction).
     """
-    fractions = positions.sparkSession.createDataFrame([(f,) for f in TOP_FRACTIONS], "frac string") \
-        .select(F.col("frac").cast("decimal(4,2)").alias("frac"))
-    totals = positions.agg(F.count(F.lit(1)).alias("n"), F.sum("monetary").alias("total"))
-    k = F.greatest(F.lit(1), F.bround(F.col("n").cast("decimal(20,0)") * F.col("frac"), 0)).cast("bigint")
-    cuts = fractions.crossJoin(totals).withColumn("k", k)
-    top = (positions.select("m_pos", "monetary", "n")
-           .join(F.broadcast(cuts.select("frac", "k")), F.col("m_pos") > F.col("n") - F.col("k"))
-           .groupBy("frac").agg(F.sum("monetary").alias("top_sum")))
-    return (cuts.join(top, "frac", "left")
-            .select(F.col("frac").cast("double").alias("top_fraction"), "k",
-                    F.round(F.try_divide(F.coalesce("top_sum", F.lit(0)).cast("double") * 100.0,
+    def k_of(n: F.Column, frac: str) -> F.Column:
+        return F.greatest(F.lit(1), F.bround(n.cast("decimal(20,0)") * F.lit(frac).cast("decimal(4,2)"), 0)).cast("bigint")
+
+    sums = positions.agg(
+        F.count(F.lit(1)).alias("n"), F.sum("monetary").alias("total"),
+        *[F.sum(F.when(F.col("m_pos") > F.col("n") - k_of(F.col("n"), frac), F.col("monetary"))).alias(f"_top{i}")
+          for i, frac in enumerate(TOP_FRACTIONS)])
+    rows = F.array(*[F.struct(F.lit(frac).cast("decimal(4,2)").cast("double").alias("top_fraction"),
+                              k_of(F.col("n"), frac).alias("k"), F.col(f"_top{i}").alias("top_sum"))
+                     for i, frac in enumerate(TOP_FRACTIONS)])
+    return (sums.select(F.explode(rows).alias("r"), "total")
+            .select("r.top_fraction", "r.k",
+                    F.round(F.try_divide(F.coalesce("r.top_sum", F.lit(0)).cast("double") * 100.0,
                                          F.col("total").cast("double")), 2).alias("top_share_pct"))
             .orderBy("top_fraction"))
 
@@ -143,12 +147,12 @@ def lorenz_curve(positions: DataFrame) -> DataFrame:
     Positions are grouped into the runs that end at each sampled position, so only one row per
     point (at most ~200) reaches the cumulative window.
     """
-    totals = positions.agg(F.count(F.lit(1)).alias("n"), F.sum("monetary").alias("total"))
+    total = positions.agg(F.sum("monetary")).scalar()
     step = F.greatest(F.lit(1), F.floor(F.col("n") / LORENZ_POINTS))
-    grouped = (positions.select("m_pos", "monetary")
-               .crossJoin(F.broadcast(totals.withColumn("step", step)))
+    grouped = (positions.select("m_pos", "monetary", "n", step.alias("step"))
                .withColumn("point_no", F.ceil((F.col("m_pos") - 1) / F.col("step")))
-               .groupBy("point_no", "n", "total", "step").agg(F.sum("monetary").alias("run")))
+               .groupBy("point_no", "n", "step").agg(F.sum("monetary").alias("run"))
+               .withColumn("total", total))
     cumulative = F.sum("run").over(Window.orderBy("point_no").rowsBetween(Window.unboundedPreceding, 0))
     points = grouped.withColumn("cum", cumulative).withColumn("i", F.col("point_no") * F.col("step") + 1)
     return (points.filter(F.col("i") <= F.col("n"))
@@ -168,7 +172,7 @@ def customer_revenue_pareto(base: DataFrame, top: int = 20) -> DataFrame:
     leaders = base.select("customer_unique_id", "monetary") \
         .orderBy(F.desc("monetary"), F.asc("customer_unique_id")).limit(top)
     order = Window.orderBy(F.desc("monetary"), F.asc("customer_unique_id"))
-    ranked = leaders.crossJoin(F.broadcast(totals)).select(
+    ranked = with_scalars(leaders, totals).select(
         "customer_unique_id", "monetary", "n", "grand",
         F.rank().over(order).alias("rnk"),
         F.sum("monetary").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("running"))
@@ -218,7 +222,7 @@ def top_segment_revenue_pct(segments: DataFrame, total_revenue: DataFrame, segme
     champions = segments.filter(F.col("segment") == segment).agg(
         F.count(F.lit(1)).cast("bigint").alias("champions_customers"),
         F.coalesce(F.sum("monetary"), F.lit(0)).cast("decimal(18,2)").alias("champions_revenue"))
-    return champions.crossJoin(total_revenue.select("total_revenue")).select(
+    return with_scalars(champions, total_revenue.select("total_revenue")).select(
         "champions_customers", "champions_revenue", "total_revenue",
         F.try_divide(F.col("champions_revenue").cast("double"), F.col("total_revenue").cast("double"))
         .alias("top_segment_revenue_pct"))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import (clean_money, day_name, fractional_days, is_weekend, money_to_cents, month_name,
                                   normalize_category, normalize_payment_type, parse_mixed_ts)
+from ledgerline.operators.scalars import with_scalars
 from ledgerline.operators.cleaning import collapse_entity, exact_median_decimal, fk_filter, latest_per_key, step_row
 from ledgerline.session import ensure_checkpoint_dir
 from ledgerline.sources.raw import RawTables
@@ -135,7 +136,7 @@ class Star:
         products = self.raw.raw_products
         with_cost = products.join(self.product_costs, "product_id", "left")
         median = exact_median_decimal(with_cost.filter(F.col("catalogue_cost").isNotNull()), "catalogue_cost")
-        return with_cost.crossJoin(F.broadcast(median)).select(
+        return with_scalars(with_cost, median).select(
             "product_id",
             normalize_category("product_category_name").alias("product_category_name"),
             F.col("product_weight_g").cast("double").alias("product_weight_g"),
@@ -210,17 +211,17 @@ class Star:
     def cleaning_log(self) -> DataFrame:
         raw = self.raw
         n = F.count(F.lit(1))
-        orders = raw.raw_orders.agg(n.alias("before")).crossJoin(self.orders_dedup.agg(n.alias("after")))
-        customers = raw.raw_customers.agg(n.alias("before")).crossJoin(
-            self.customers.agg(n.alias("after"), F.count_if(F.col("customer_state").isNull()).alias("nulls")))
-        mapped = self.orders_dedup.agg(n.alias("before")).crossJoin(self.fact_orders.agg(n.alias("after")))
-        items = raw.raw_order_items.agg(n.alias("before")).crossJoin(self.valid_items.agg(n.alias("after")))
+        orders = with_scalars(raw.raw_orders.agg(n.alias("before")), self.orders_dedup.agg(n.alias("after")))
+        customers = with_scalars(
+            raw.raw_customers.agg(n.alias("before")), self.customers.agg(n.alias("after"), F.count_if(F.col("customer_state").isNull()).alias("nulls")))
+        mapped = with_scalars(self.orders_dedup.agg(n.alias("before")), self.fact_orders.agg(n.alias("after")))
+        items = with_scalars(raw.raw_order_items.agg(n.alias("before")), self.valid_items.agg(n.alias("after")))
         trimmed_cat = F.trim(F.col("product_category_name"))
         products = raw.raw_products.join(self.product_costs, "product_id", "left").agg(
             n.alias("rows"), F.count_if(trimmed_cat.isNull() | (trimmed_cat == "")).alias("cat"),
             F.count_if(F.col("catalogue_cost").isNull()).alias("cost"))
         sellers = raw.raw_sellers.agg(n.alias("rows"), F.count_if(F.col("seller_city").isNull()).alias("nulls"))
-        reviews = raw.raw_reviews.agg(n.alias("before")).crossJoin(self.fact_reviews.agg(n.alias("after")))
+        reviews = with_scalars(raw.raw_reviews.agg(n.alias("before")), self.fact_reviews.agg(n.alias("after")))
         b, a = F.col("before"), F.col("after")
         rows = [
             orders.select(*step_row(1, "drop_duplicate_orders", b, a, b - a)),
