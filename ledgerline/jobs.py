@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans import quality, reports
 from ledgerline.plans.analytics import Analytics
-from ledgerline.plans.star import Star
+from ledgerline.plans.star import PinnedStar, Star
 from ledgerline.plans.star import star_schema_load as _star_schema_load
 
 
@@ -77,12 +77,17 @@ def invalid_item_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 # -- reports -----------------------------------------------------------------------------------
+def pinned_analytics(spark: SparkSession, raw_dir: str) -> Analytics:
+    """Analyses over star tables materialised once, for jobs that combine many analyses."""
+    return Analytics(PinnedStar(Star.from_raw(spark, raw_dir)))
+
+
 def findings(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.findings(analytics(spark, raw_dir))
+    return reports.findings(pinned_analytics(spark, raw_dir))
 
 
 def kpi_bundle(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.kpi_bundle(analytics(spark, raw_dir))
+    return reports.kpi_bundle(pinned_analytics(spark, raw_dir))
 
 
 def analytics_run(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:

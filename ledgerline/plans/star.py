@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import (clean_money, day_name, fractional_days, is_weekend, money_to_cents, month_name,
                                   normalize_category, normalize_payment_type, parse_mixed_ts)
+from ledgerline.operators.ranking import reliable_checkpoint
 from ledgerline.operators.scalars import with_scalars
 from ledgerline.operators.cleaning import collapse_entity, exact_median_decimal, fk_filter, latest_per_key, step_row
 from ledgerline.session import ensure_checkpoint_dir
@@ -167,6 +168,18 @@ class Star:
     def fact_orders(self) -> DataFrame:
         return self.orders_with_lines.select(*FACT_ORDER_COLUMNS)
 
+    def pin_orders(self) -> "Star":
+        """Materialise the conformed orders once in the checkpoint directory.
+
+        Every table built afterwards (facts kept to clean orders, the calendar, the log) reads
+        them instead of re-running deduplication, timestamp parsing and the customer mapping.
+        Call before any order-derived table is used.
+        """
+        if "fact_orders" in self.__dict__:
+            raise RuntimeError("pin_orders() must run before fact_orders is built")
+        self.__dict__["orders_with_lines"] = reliable_checkpoint(self.orders_with_lines)
+        return self
+
     @cached_property
     def dim_date(self) -> DataFrame:
         bounds = self.fact_orders.agg(
@@ -246,8 +259,28 @@ def default_output_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+class PinnedStar:
+    """The eight star tables of a build, each materialised once in the checkpoint directory.
+
+    Reports evaluate a dozen analyses over the same tables; pinning them first runs the cleaning
+    once and gives every analysis a short lineage to plan and recompute.
+    """
+
+    def __init__(self, star: Star):
+        star.pin_orders()
+        self.orders_with_lines = star.orders_with_lines
+        self.fact_orders = self.orders_with_lines.select(*FACT_ORDER_COLUMNS)
+        for name in STAR_TABLES:
+            if name != "fact_orders":
+                setattr(self, name, reliable_checkpoint(star.table(name)))
+
+
 def write_star(star: Star, out_dir: str) -> dict[str, str]:
-    """Write the eight star tables (overwrite) and the cleaning log as JSON; return their paths."""
+    """Write the eight star tables (overwrite) and the cleaning log as JSON; return their paths.
+
+    The conformed orders are pinned first, so the dependent tables do not rebuild them.
+    """
+    star.pin_orders()
     paths = {}
     for name in STAR_TABLES:
         df = star.table(name)
