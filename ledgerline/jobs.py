@@ -134,6 +134,8 @@ orders_by_weekday = _analysis("orders_by_weekday")
 kpi_measures = _analysis("kpi_measures")
 measures_by_state = _analysis("measures_by_state")
 measures_by_category = _analysis("measures_by_category")
+measures_by_month = _analysis("measures_by_month")
+measures_by_seller_state = _analysis("measures_by_seller_state")
 customer_orders_history = _analysis("customer_orders_history")
 dataset_overview = _analysis("dataset_overview")
 dominant_category_per_order = _analysis("dominant_category_per_order")
@@ -144,6 +146,7 @@ regression_line_ends = _analysis("regression_line_ends")
 ttest_slow_states = _analysis("ttest_slow_states")
 state_delay_review = _analysis("state_delay_review")
 state_delay_review_sql = _analysis("state_delay_review_sql")
+review_by_dominant_category = _analysis("review_by_dominant_category")
 late_delivery_share_by_state = _analysis("late_delivery_share_by_state")
 category_summary = _analysis("category_summary")
 category_headline = _analysis("category_headline")

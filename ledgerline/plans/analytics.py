@@ -147,6 +147,16 @@ class Analytics:
         s = self.star
         return measures.measures_by_state(s.fact_orders, s.fact_order_items, s.fact_reviews, s.dim_customer)
 
+    @cached_property
+    def measures_by_month(self) -> DataFrame:
+        s = self.star
+        return measures.measures_by_month(s.fact_orders, s.fact_order_items, s.fact_reviews)
+
+    @cached_property
+    def measures_by_seller_state(self) -> DataFrame:
+        s = self.star
+        return measures.measures_by_seller_state(s.fact_orders, s.fact_order_items, s.fact_reviews, s.dim_seller)
+
     @cached_property
     def measures_by_category(self) -> DataFrame:
         return category.measures_by_category(self.star.fact_order_items, self.star.dim_product)
@@ -194,6 +204,10 @@ class Analytics:
     def state_delay_review(self) -> DataFrame:
         return delivery.state_delay_review(self.order_review_dataset)
 
+    @cached_property
+    def review_by_dominant_category(self) -> DataFrame:
+        return delivery.review_by_dominant_category(self.order_review_dataset)
+
     @cached_property
     def state_delay_review_sql(self) -> DataFrame:
         s = self.star

@@ -123,6 +123,15 @@ def state_delay_review(dataset: DataFrame) -> DataFrame:
     ).orderBy("customer_state")
 
 
+def review_by_dominant_category(dataset: DataFrame) -> DataFrame:
+    """Per dominant category of the review-level dataset: reviews, mean delay and mean score
+    (rounded to 2). Orders whose dominant line has no category form the NULL group."""
+    return dataset.groupBy("product_category_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("reviews"),
+        F.round(F.avg("delivery_delay_days"), 2).alias("avg_delivery_delay_days"),
+        F.round(F.avg("review_score"), 2).alias("avg_review_score")).orderBy("product_category_name")
+
+
 def state_delay_review_sql(fact_orders: DataFrame, fact_reviews: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """The SQL flavour: every reviewed delivered order counts, NULL delays included in the count."""
     joined = (fact_orders.filter(F.col("order_status") == "delivered")

@@ -448,6 +448,42 @@ FROM review_rows""",
 SELECT customer_state, count(*) AS orders, round(avg(delivery_delay_days), 2) AS avg_delivery_delay_days,
   round(avg(review_score), 2) AS avg_review_score
 FROM review_rows GROUP BY 1""",
+    "review_by_dominant_category": """
+SELECT product_category_name, count(*) AS reviews, round(avg(delivery_delay_days), 2) AS avg_delivery_delay_days,
+  round(avg(review_score), 2) AS avg_review_score
+FROM review_rows GROUP BY 1""",
+    "measures_by_month": """
+, om AS (SELECT order_id, strftime(order_purchase_date, '%Y-%m') AS month, delivery_delay_days
+         FROM fact_orders WHERE order_purchase_date IS NOT NULL),
+ord AS (SELECT month, count(*) AS total_orders, avg(delivery_delay_days) AS avg_delay FROM om GROUP BY 1),
+lin AS (SELECT om.month, sum(i.price + i.freight_value) AS rev, sum(i.item_margin) AS margin, sum(i.price) AS price_sum
+        FROM fact_order_items i JOIN om ON i.order_id = om.order_id GROUP BY 1),
+rev AS (SELECT om.month, avg(r.review_score) AS avg_score FROM fact_reviews r JOIN om ON r.order_id = om.order_id
+        GROUP BY 1)
+SELECT ord.month, total_orders, CAST(coalesce(lin.rev, 0) AS DECIMAL(18,2)) AS total_revenue,
+  CAST(coalesce(lin.rev, 0) AS DOUBLE) / total_orders AS avg_order_value,
+  CAST(coalesce(lin.margin, 0) AS DECIMAL(18,2)) AS total_margin,
+  CASE WHEN lin.price_sum <> 0 THEN CAST(lin.margin AS DOUBLE) / CAST(lin.price_sum AS DOUBLE) END AS margin_pct,
+  rev.avg_score AS avg_review_score, ord.avg_delay AS avg_delivery_delay_days
+FROM ord LEFT JOIN lin USING (month) LEFT JOIN rev USING (month)""",
+    "measures_by_seller_state": """
+, ls AS (SELECT i.order_id, s.seller_state, i.price, i.freight_value, i.item_margin
+         FROM fact_order_items i JOIN fact_orders o ON i.order_id = o.order_id
+           LEFT JOIN dim_seller s ON i.seller_id = s.seller_id),
+os AS (SELECT DISTINCT order_id, seller_state FROM ls),
+ord AS (SELECT os.seller_state, count(*) AS total_orders, avg(o.delivery_delay_days) AS avg_delay
+        FROM os JOIN fact_orders o ON os.order_id = o.order_id GROUP BY 1),
+lin AS (SELECT seller_state, sum(price + freight_value) AS rev, sum(item_margin) AS margin, sum(price) AS price_sum
+        FROM ls GROUP BY 1),
+rev AS (SELECT os.seller_state, avg(r.review_score) AS avg_score
+        FROM os JOIN fact_reviews r ON os.order_id = r.order_id GROUP BY 1)
+SELECT ord.seller_state, total_orders, CAST(coalesce(lin.rev, 0) AS DECIMAL(18,2)) AS total_revenue,
+  CAST(coalesce(lin.rev, 0) AS DOUBLE) / total_orders AS avg_order_value,
+  CAST(coalesce(lin.margin, 0) AS DECIMAL(18,2)) AS total_margin,
+  CASE WHEN lin.price_sum <> 0 THEN CAST(lin.margin AS DOUBLE) / CAST(lin.price_sum AS DOUBLE) END AS margin_pct,
+  rev.avg_score AS avg_review_score, ord.avg_delay AS avg_delivery_delay_days
+FROM ord LEFT JOIN lin ON ord.seller_state IS NOT DISTINCT FROM lin.seller_state
+  LEFT JOIN rev ON ord.seller_state IS NOT DISTINCT FROM rev.seller_state""",
     "state_delay_review_sql": """
 SELECT c.customer_state, count(*) AS delivered_orders, round(avg(o.delivery_delay_days), 2) AS avg_delivery_delay_days,
   round(avg(r.review_score), 2) AS avg_review_score

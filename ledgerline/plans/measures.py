@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions import month_key
 from ledgerline.operators.scalars import with_scalars
 from ledgerline.plans.rfm import AT_RISK_DAYS
 
@@ -86,6 +87,57 @@ def measures_by_state(fact_orders: DataFrame, fact_order_items: DataFrame, fact_
     ).orderBy("customer_state")
 
 
+def _measure_columns(o: str, p: str, f: str, m: str, ss: str, sn: str, ds: str, dn: str) -> list:
+    """Order, revenue, margin, review and delay measures from additive partial sums."""
+    rev = (F.coalesce(F.col(p), F.lit(0)) + F.coalesce(F.col(f), F.lit(0))).cast("decimal(18,2)")
+    return [F.col(o).cast("bigint").alias("total_orders"), rev.alias("total_revenue"),
+            F.try_divide(rev.cast("double"), F.col(o).cast("double")).alias("avg_order_value"),
+            F.coalesce(F.col(m), F.lit(0)).cast("decimal(18,2)").alias("total_margin"),
+            F.when(F.col(p) != 0, F.col(m).cast("double") / F.col(p).cast("double")).alias("margin_pct"),
+            F.try_divide(F.col(ss).cast("double"), F.col(sn).cast("double")).alias("avg_review_score"),
+            F.try_divide(F.col(ds).cast("double"), F.col(dn).cast("double")).alias("avg_delivery_delay_days")]
+
+
+def measures_by_month(fact_orders: DataFrame, fact_order_items: DataFrame, fact_reviews: DataFrame) -> DataFrame:
+    """The headline measures per purchase month (``yyyy-MM``), every order status, unrounded.
+
+    Lines and reviews are summed to order grain first, so each order meets one row of each
+    satellite; the month group-by then combines map-side over a handful of keys."""
+    orders = (fact_orders.filter(F.col("order_purchase_date").isNotNull())
+              .select("order_id", month_key("order_purchase_date").alias("month"), "delivery_delay_days")
+              .join(line_totals_per_order(fact_order_items), "order_id", "left")
+              .join(review_totals_per_order(fact_reviews), "order_id", "left"))
+    per_month = orders.groupBy("month").agg(
+        F.count(F.lit(1)).alias("o"), F.sum("price_sum").alias("p"), F.sum("freight_sum").alias("f"),
+        F.sum("margin_sum").alias("m"), F.sum("score_sum").alias("ss"), F.sum("score_n").alias("sn"),
+        F.sum("delivery_delay_days").alias("ds"), F.count("delivery_delay_days").alias("dn"))
+    return per_month.select("month", *_measure_columns("o", "p", "f", "m", "ss", "sn", "ds", "dn")).orderBy("month")
+
+
+def measures_by_seller_state(fact_orders: DataFrame, fact_order_items: DataFrame, fact_reviews: DataFrame,
+                             dim_seller: DataFrame) -> DataFrame:
+    """The measures per seller state, through the seller relationship of the model.
+
+    An order counts once in every seller state it has a line from; revenue and margin are those
+    of the lines sold from that state, and the order's delay and reviews count once per state.
+    Lines whose seller is missing from the dimension form the NULL state, so no line is lost.
+    Lines are first summed to (order, seller state), so the join to orders and reviews stays at
+    order grain and a dominant state is combined map-side before its shuffle."""
+    lines = (fact_order_items.select("order_id", "seller_id", "price", "freight_value", "item_margin")
+             .join(dim_seller.select("seller_id", "seller_state"), "seller_id", "left")
+             .groupBy("order_id", "seller_state")
+             .agg(F.sum("price").alias("price_sum"), F.sum("freight_value").alias("freight_sum"),
+                  F.sum("item_margin").alias("margin_sum")))
+    rows = (lines.join(fact_orders.select("order_id", "delivery_delay_days"), "order_id")
+            .join(review_totals_per_order(fact_reviews), "order_id", "left"))
+    per_state = rows.groupBy("seller_state").agg(
+        F.count(F.lit(1)).alias("o"), F.sum("price_sum").alias("p"), F.sum("freight_sum").alias("f"),
+        F.sum("margin_sum").alias("m"), F.sum("score_sum").alias("ss"), F.sum("score_n").alias("sn"),
+        F.sum("delivery_delay_days").alias("ds"), F.count("delivery_delay_days").alias("dn"))
+    return per_state.select("seller_state", *_measure_columns("o", "p", "f", "m", "ss", "sn", "ds", "dn")) \
+        .orderBy("seller_state")
+
+
 def customer_orders_history(fact_orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Per person of the customer dimension: orders, delivered orders, lifetime value (all
     statuses) and first / last purchase date; persons without orders keep zeros and NULL dates."""
