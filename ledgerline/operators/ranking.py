@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pyspark import StorageLevel
+
 from ledgerline.session import ensure_checkpoint_dir, shuffle_partitions
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
@@ -29,9 +31,18 @@ _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the session's checkpoint directory and cut its lineage."""
+    """Materialise ``df`` in the session's checkpoint directory and cut its lineage.
+
+    The frame is persisted for the duration of the write: the checkpoint job then reads the
+    partitions the counting job just computed instead of running the whole lineage a second
+    time. Once the files are written the persisted copy is released; the result reads the
+    checkpoint files, so it survives the loss of any executor."""
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return persisted.checkpoint(eager=True)
+    finally:
+        persisted.unpersist()
 
 
 def with_global_position(df: DataFrame, order: Sequence[Column], position_col: str = "position",
