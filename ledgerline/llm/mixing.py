@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import running_totals, small_side, stored
+from ledgerline.llm.tables import discard, running_totals, small_side, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 128
@@ -23,6 +23,7 @@ SHARD_SLOTS = 8192
 # A multiplier that does not divide the number of blocks permutes their indexes.
 MULTIPLIERS = (2147483647, 2147483629)
 _SLICE = 65_536
+_WORD_STARTS = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[int], most: int = MOST_REPEATS) -> DataFrame:
@@ -97,3 +98,20 @@ def mix_sources(docs: DataFrame, weights: Sequence[int], block_words: int = BLOC
     counts = (placed.join(taken, "row_no", "left")
               .select("row_no", "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
     return counts, used
+
+
+def mixed_documents(docs: DataFrame, weights: Sequence[int], block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The mixture as text: the columns of ``docs``, with a row for each time that a document is taken.
+
+    Each row holds those parts of the text, white space included, that the mixture takes at least that
+    often. Documents that it doesn't take, or without words, have no row. doc_id must be a key."""
+    counts, pieces = mix_sources(docs, weights, block_words)
+    parts = F.sort_array(F.collect_list(F.struct("from_word", "words", "uses")))
+    taken = (pieces.join(counts.select("row_no", "doc_id"), "row_no").groupBy("doc_id")
+             .agg(parts.alias("_parts"), F.max("uses").alias("_most")))
+    whole = docs.join(taken.hint("shuffle_hash"), "doc_id").withColumn("_time", F.explode(F.sequence(F.lit(1).cast("long"), "_most")))
+    # Leading white space makes a first part without a word.
+    words = F.when(F.col("text").rlike(r"^[\x20\x09-\x0D]"), F.slice(F.col("_words"), 2, F.size("_words"))).otherwise(F.col("_words"))
+    text = F.array_join(F.transform(F.filter("_parts", lambda p: p["uses"] >= F.col("_time")),
+                                    lambda p: F.array_join(F.slice("_own", (p["from_word"] + 1).cast("int"), p["words"].cast("int")), "")), "")
+    return whole.withColumn("_words", F.split("text", _WORD_STARTS, -1)).withColumn("_own", words).withColumn("text", text).select(*docs.columns)

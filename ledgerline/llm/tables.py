@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from ledgerline.session import ensure_checkpoint_dir, shuffle_partitions
 
 # A table of at most this many narrow rows (ids, hashes, counts) may be broadcast.
 BROADCAST_ROWS = 1_000_000
+# Files written by ``stored`` and not yet discarded, by the table that reads them.
+_PATHS: dict[int, tuple[DataFrame, str]] = {}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,7 +25,24 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     depends on no executor, and columns that a later step does not need are not read again."""
     path = f"{ensure_checkpoint_dir(df.sparkSession)}/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _PATHS[id(table)] = (table, path)
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables that ``stored`` gave back and that no later step reads."""
+    for table in tables:
+        _, path = _PATHS.pop(id(table))
+        place = table.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(place, True)
+
+
+def concat(tables: Iterable[DataFrame]) -> DataFrame:
+    first, *rest = tables
+    for table in rest:
+        first = first.unionByName(table)
+    return first
 
 
 def small_side(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
