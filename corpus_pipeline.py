@@ -17,7 +17,7 @@ from ledgerline.llm.queries import SOURCE_WEIGHTS, vocabulary_path, without
 from ledgerline.llm.tables import read_table, stored
 
 # A document goes if no language holds at least this share of its words.
-LEAST_LANGUAGE_SHARE = 0.5
+LEAST_LANGUAGE_SHARE = 0.3
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -134,7 +134,10 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     shared = stored(grams.join(hubs.drop("_n"), "gram"), "shared-grams")
     near_hub = shared.where((F.col("group") != F.col("hub.group"))
                             & _may_reach(F.col("size"), F.col("at"), F.col("hub.size"), F.col("hub.at"), percent))
-    to_hub = near_hub.select("group", F.col("hub.group").alias("b")).distinct().join(members, "group").select(F.col("member").alias("a"), "b")
+    # Of its hubs a group tries the one with which it shares most.
+    nearest = (near_hub.groupBy("group", F.col("hub.group").alias("b")).agg(F.count("*").alias("_n"))
+               .groupBy("group").agg(F.max_by("b", F.struct("_n", "b")).alias("b")))
+    to_hub = nearest.join(members, "group").select(F.col("member").alias("a"), "b")
     to_own = members.where("member <> group").select(F.col("member").alias("a"), F.col("group").alias("b"))
     tried = stored(to_hub.unionByName(to_own).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
     links = _verified(tried, texts, n, percent)
