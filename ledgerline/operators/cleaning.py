@@ -21,7 +21,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str]
     """
     rest = [c for c in df.columns if c not in keys and c not in order_cols]
     packed = F.struct(*[F.col(c) for c in (*order_cols, *rest)])
-    return (df.groupBy(*keys).agg(F.max(packed).alias("_row"))
+    # Dealing rows by key first leaves one sort before the aggregate instead of one on each side of a shuffle.
+    return (df.repartition(*keys).groupBy(*keys).agg(F.max(packed).alias("_row"))
             .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in df.columns if c not in keys])
             .select(*df.columns))
 
@@ -34,6 +35,11 @@ def collapse_entity(df: DataFrame, key: str, value_cols: Sequence[str], preferen
     return df.groupBy(key).agg(chosen.alias("_row")).select(key, *[F.col(f"_row.{c}").alias(c) for c in value_cols])
 
 
+def exact_mean(col: str) -> Column:
+    """Mean of a decimal column, rounded once, half up, to cents. ``avg`` would round to six places first."""
+    return F.round(F.try_divide(F.sum(col), F.count(col).cast("decimal(18,0)")), 2)
+
+
 def exact_median_decimal(df: DataFrame, col: str, dtype: str = "decimal(18,2)") -> DataFrame:
     """One-row DataFrame with the exact median of a cents column (mean of the two middle values
     for an even count), rounded half up to ``dtype``; NULL on no values."""

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions import strip
 from ledgerline.operators.scalars import with_scalars
 
 
@@ -68,7 +69,7 @@ def null_or_blank_profile(df: DataFrame, table_name: str) -> DataFrame:
 
     def missing(c: str):
         col = F.col(c)
-        return col.isNull() | (F.trim(col) == "") if c in string_cols else col.isNull()
+        return col.isNull() | (strip(col) == "") if c in string_cols else col.isNull()
 
     counts = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(missing(c)).alias(c) for c in df.columns])
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("missing"))

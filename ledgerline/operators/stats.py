@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,46 +20,45 @@ from pyspark.sql.types import DoubleType
 from ledgerline.operators.scalars import with_scalars
 
 
-def _beta_continued_fraction(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz method)."""
-    tiny, eps = 1e-300, 3e-16
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10_000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
-
-
-def regularized_incomplete_beta(a: float, b: float, x: float) -> float:
-    """I_x(a, b) for a, b > 0 and 0 <= x <= 1."""
-    if x is None or a is None or b is None or not (a > 0 and b > 0) or math.isnan(x):
+# Nodes of double-exponential quadrature on (0, 1): distance from the nearer end, its side, and weight. They
+# crowd at both ends so closely that a peak there is resolved however narrow it is.
+_STEP = np.arange(-6.0, 6.0, 0.005)
+_NEAR = 1.0 / (1.0 + np.exp(np.pi * np.sinh(np.abs(_STEP))))
+_WEIGHT = np.pi * np.cosh(_STEP) * _NEAR * (1.0 - _NEAR)
+
+
+def _log_area(a: float, b: float, low: float, high: float, low_rest: float, high_rest: float) -> float:
+    """Log of the integral of (1 - u)^(a - 1) u^(b - 1) from ``low`` to ``high``, less that of the step.
+    ``low_rest`` and ``high_rest`` are one minus the ends, given apart since they may be far smaller."""
+    width = high - low if high < 0.5 else low_rest - high_rest
+    if width <= 0.0:
+        return -math.inf
+    near = _NEAR * width
+    u = np.where(_STEP < 0, low + near, high - near)
+    rest = np.where(_STEP < 0, low_rest - near, high_rest + near)
+    inside = (u > 0.0) & (rest > 0.0)
+    u, rest = u[inside], rest[inside]
+    log_rest = np.where(u < 0.5, np.log1p(-np.minimum(u, 0.5)), np.log(rest))
+    heights = (a - 1.0) * log_rest + (b - 1.0) * np.log(u) + np.log(_WEIGHT[inside])
+    top = heights.max()
+    return float(top + math.log(np.exp(heights - top).sum()) + math.log(width))
+
+
+def beta_lower_tail(a: float, b: float, x: float, y: float) -> float:
+    """P(X < x) for X ~ Beta(a, b), with ``y`` = 1 - x given apart to keep its digits.
+
+    The area on either side of x is integrated numerically, cut at the peak of the density so that each part
+    rises towards one of its ends. Their ratio needs no gamma function, whose digits cancel for large a."""
+    if not (a > 0 and b > 0) or math.isnan(x) or math.isnan(y):
         return float("nan")
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                 + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(log_front) * _beta_continued_fraction(a, b, x) / a
-    return 1.0 - math.exp(log_front) * _beta_continued_fraction(b, a, 1.0 - x) / b
+    if x <= 0.0 or y <= 0.0:
+        return 0.0 if x <= 0.0 else 1.0
+    peak = min(max((b - 1.0) / (a + b - 2.0), 0.0), 1.0) if a > 1.0 and b > 1.0 else y
+    cuts = sorted({(0.0, 1.0), (y, x), (peak, 1.0 - peak if peak != y else x), (1.0, 0.0)})
+    areas = [(low[0] >= y, _log_area(a, b, low[0], high[0], low[1], high[1])) for low, high in zip(cuts[:-1], cuts[1:])]
+    top = max(area for _, area in areas)
+    parts = [(lower, math.exp(area - top)) for lower, area in areas]
+    return sum(area for lower, area in parts if lower) / sum(area for _, area in parts)
 
 
 def t_two_sided_p_value(t: float, df: float) -> float:
@@ -67,7 +67,7 @@ def t_two_sided_p_value(t: float, df: float) -> float:
         return float("nan")
     if math.isinf(t):
         return 0.0
-    return regularized_incomplete_beta(df / 2.0, 0.5, df / (df + t * t))
+    return beta_lower_tail(df / 2.0, 0.5, df / (df + t * t), t * t / (df + t * t))
 
 
 def f_upper_p_value(f: float, d1: float, d2: float) -> float:
@@ -78,7 +78,7 @@ def f_upper_p_value(f: float, d1: float, d2: float) -> float:
         return 0.0
     if f <= 0:
         return 1.0
-    return regularized_incomplete_beta(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
+    return beta_lower_tail(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f), d1 * f / (d2 + d1 * f))
 
 
 def _clean(values: list[float]) -> pd.Series:
@@ -189,5 +189,5 @@ def gini_from_positions(positioned: DataFrame, value: str, position: str) -> Dat
 
 __all__ = [
     "anova_from_moments", "f_upper_p_value", "fixed_effects_regress", "gini_from_positions", "group_moments",
-    "linregress", "ols_from_sums", "regularized_incomplete_beta", "t_two_sided_p_value", "welch_from_moments",
+    "linregress", "ols_from_sums", "beta_lower_tail", "t_two_sided_p_value", "welch_from_moments",
 ]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.cleaning import exact_mean
 from ledgerline.operators.ranking import rank_by_value
 from ledgerline.operators.scalars import with_scalars
 from ledgerline.operators.stats import anova_from_moments, group_moments
@@ -33,7 +34,7 @@ def payment_summary(fact_payments: DataFrame) -> DataFrame:
     """Per payment type: distinct orders, mean value and instalments, rank by (rounded) mean value."""
     per = fact_payments.groupBy("payment_type").agg(
         F.count_distinct("order_id").cast("bigint").alias("orders"),
-        F.round(F.avg("payment_value"), 2).cast("double").alias("avg_payment_value"),
+        exact_mean("payment_value").cast("double").alias("avg_payment_value"),
         F.round(F.avg("payment_installments"), 2).cast("double").alias("avg_installments"))
     return rank_by_value(per, "avg_payment_value", "value_rank").orderBy("value_rank", "payment_type")
 

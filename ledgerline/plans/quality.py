@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import KNOWN_PAYMENT_TYPES, clean_money, iso_timestamp, us_timestamp
+from ledgerline.functions import strip, KNOWN_PAYMENT_TYPES, clean_money, iso_timestamp, us_timestamp
 from ledgerline.operators.quality import (check_foreign_key, check_not_null, check_unique, null_or_blank_profile,
                                           out_of_range, union_all)
 from ledgerline.sources.raw import RAW_TABLES
@@ -103,7 +103,7 @@ def unparseable_timestamps(raw) -> DataFrame:
         aggs = []
         for c in cols:
             v = F.col(c)
-            blank = v.isNotNull() & (F.trim(v) == "")
+            blank = v.isNotNull() & (strip(v) == "")
             iso, us = iso_timestamp(v).isNotNull(), us_timestamp(v).isNotNull()
             aggs += [F.count_if(v.isNull()).alias(f"{c}__n"), F.count_if(blank).alias(f"{c}__b"),
                      F.count_if(v.isNotNull() & ~blank & ~iso & ~us).alias(f"{c}__u"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.cleaning import exact_mean
 from ledgerline.operators.ranking import (ntile_of_position, quartile_of_position, reliable_checkpoint,
                                           with_global_position)
 from ledgerline.operators.scalars import with_scalars
@@ -98,12 +99,12 @@ def rfm_segment_summary(segments: DataFrame) -> DataFrame:
     """Per segment: customers, revenue, mean spend / frequency / recency and shares of the total."""
     per = segments.groupBy("segment").agg(
         F.count(F.lit(1)).alias("customers"), F.sum("monetary").alias("_rev"),
-        F.avg("monetary").alias("_avg_m"), F.avg("frequency").alias("_avg_f"), F.avg("recency_days").alias("_avg_r"))
+        exact_mean("monetary").alias("_avg_m"), F.avg("frequency").alias("_avg_f"), F.avg("recency_days").alias("_avg_r"))
     everything = Window.partitionBy()  # over at most five segment rows
     return per.select(
         "segment", F.col("customers").cast("bigint").alias("customers"),
         F.col("_rev").cast("decimal(18,2)").alias("total_revenue"),
-        F.round("_avg_m", 2).cast("double").alias("avg_monetary"),
+        F.col("_avg_m").cast("double").alias("avg_monetary"),
         F.round("_avg_f", 2).alias("avg_frequency"), F.round("_avg_r", 2).alias("avg_recency_days"),
         F.round(F.try_divide(F.col("_rev").cast("double") * 100.0, F.sum(F.col("_rev").cast("double")).over(everything)), 2)
         .alias("pct_of_revenue"),

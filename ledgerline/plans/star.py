@@ -13,7 +13,6 @@ runs until an action. Shuffles are placed so that a hot key never concentrates o
 
 from __future__ import annotations
 
-import json
 import os
 import uuid
 from functools import cached_property
@@ -21,11 +20,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions import (clean_money, day_name, fractional_days, is_weekend, money_to_cents, month_name,
+from ledgerline.functions import (strip, clean_money, day_name, fractional_days, is_weekend, money_to_cents, month_name,
                                   normalize_category, normalize_payment_type, parse_mixed_ts)
 from ledgerline.operators.ranking import reliable_checkpoint
 from ledgerline.operators.scalars import with_scalars
 from ledgerline.operators.cleaning import collapse_entity, exact_median_decimal, fk_filter, latest_per_key, step_row
+from ledgerline.plans.quality import invalid_item_quarantine
 from ledgerline.session import ensure_checkpoint_dir
 from ledgerline.sources.raw import RawTables
 from ledgerline.sources.star import STAR_TABLES, write_table
@@ -62,14 +62,15 @@ def order_line_totals(valid_items: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_lines"))
 
 
-def conform_orders(orders: DataFrame, customer_map: DataFrame, line_totals: DataFrame) -> DataFrame:
+def conform_orders(orders: DataFrame, customer_map: DataFrame, line_totals: DataFrame, keep_unknown: bool = False) -> DataFrame:
     """Deduplicated raw orders -> fact_orders rows plus ``n_lines``: parsed timestamps, the person
-    of the order (orders without a known customer are dropped), delay and order value."""
+    of the order, delay and order value. Orders without a known customer are dropped, or with
+    ``keep_unknown`` kept without a person."""
     parsed = orders.select(
         "order_id", "customer_id", "order_status",
         *[parse_mixed_ts(c).alias(c) for c in ORDER_TS_COLUMNS])
     valued = parsed.join(line_totals, "order_id", "left")
-    mapped = valued.join(customer_map, "customer_id", "inner")
+    mapped = valued.join(customer_map, "customer_id", "left" if keep_unknown else "inner")
     return mapped.select(
         "order_id", "customer_unique_id", "order_status", "order_purchase_timestamp",
         F.to_date("order_purchase_timestamp").alias("order_purchase_date"),
@@ -229,7 +230,7 @@ class Star:
             raw.raw_customers.agg(n.alias("before")), self.customers.agg(n.alias("after"), F.count_if(F.col("customer_state").isNull()).alias("nulls")))
         mapped = with_scalars(self.orders_dedup.agg(n.alias("before")), self.fact_orders.agg(n.alias("after")))
         items = with_scalars(raw.raw_order_items.agg(n.alias("before")), self.valid_items.agg(n.alias("after")))
-        trimmed_cat = F.trim(F.col("product_category_name"))
+        trimmed_cat = strip("product_category_name")
         products = raw.raw_products.join(self.product_costs, "product_id", "left").agg(
             n.alias("rows"), F.count_if(trimmed_cat.isNull() | (trimmed_cat == "")).alias("cat"),
             F.count_if(F.col("catalogue_cost").isNull()).alias("cost"))
@@ -276,7 +277,8 @@ class PinnedStar:
 
 
 def write_star(star: Star, out_dir: str) -> dict[str, str]:
-    """Write the eight star tables (overwrite) and the cleaning log as JSON; return their paths.
+    """Write the eight star tables (overwrite), the order lines that the cleaning drops, each with its
+    reason, and the cleaning log as JSON; return their paths.
 
     The conformed orders are pinned first, so the dependent tables do not rebuild them.
     """
@@ -285,6 +287,8 @@ def write_star(star: Star, out_dir: str) -> dict[str, str]:
     for name in STAR_TABLES:
         df = star.table(name)
         paths[name] = write_table(df, out_dir, name)
+    paths["quarantined_order_items"] = write_table(invalid_item_quarantine(star.raw.raw_order_items, star.fact_orders), out_dir,
+                                                   "quarantined_order_items")
     log_path = os.path.join(out_dir, "cleaning_log")
     star.cleaning_log.coalesce(1).write.mode("overwrite").json(log_path)
     paths["cleaning_log"] = log_path
@@ -303,12 +307,3 @@ def star_schema_load(spark: SparkSession, raw_dir: str, out_dir: str | None = No
         result = result.unionByName(df)
     return result
 
-
-def read_cleaning_log_json(path: str) -> list[dict]:
-    """Read a cleaning log written by :func:`write_star` from a local folder (for reports)."""
-    rows = []
-    for name in sorted(os.listdir(path)):
-        if name.endswith(".json"):
-            with open(os.path.join(path, name), encoding="utf-8") as fh:
-                rows.extend(json.loads(line) for line in fh if line.strip())
-    return sorted(rows, key=lambda r: r["step_no"])

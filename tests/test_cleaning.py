@@ -1,3 +1,4 @@
+from ledgerline.operators.cleaning import exact_mean
 import datetime as dt
 from decimal import Decimal
 
@@ -115,3 +116,9 @@ def test_quarantine_covers_every_dropped_line(spark):
     assert kept + len(reasons) == star.raw.raw_order_items.count()
     assert quarantined.select("order_id").join(star.fact_order_items, "order_id", "left_semi") \
         .filter(F.col("order_id") == "o1").count() == 0
+
+
+def test_exact_mean_rounds_once(spark):
+    # Mean 0.00499975: rounded to six places first it would become 0.01.
+    values = spark.range(40_000).selectExpr("CAST(IF(id < 19999, 0.01, 0) AS DECIMAL(18,2)) AS x")
+    assert values.agg(exact_mean("x")).first()[0] == 0

@@ -41,3 +41,10 @@ def test_delay_and_month_index(spark):
                                  dt.date(2015, 12, 31))], "a timestamp_ntz, b timestamp_ntz, c date, d date")
     row = df.select(fractional_days("a", "b").alias("x"), month_index("c", "d").alias("m")).first()
     assert row.x == 1.5 and row.m == 3
+
+
+def test_any_white_space_around_a_value_is_ignored(spark):
+    assert _one_col(spark, ["\tToys\n", "toys"], normalize_category) == ["toys", "toys"]
+    assert _one_col(spark, ["\tCredit Card\r\n"], normalize_payment_type) == ["credit_card"]
+    assert _one_col(spark, ["\tR$ 5.00\n"], clean_money) == [Decimal("5.00")]
+    assert _one_col(spark, ["\t2016-01-05 07:23:00\n", "01/05-2016 07:23:00"], parse_mixed_ts) == [dt.datetime(2016, 1, 5, 7, 23), None]

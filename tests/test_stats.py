@@ -5,12 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators.stats import (anova_from_moments, f_upper_p_value, fixed_effects_regress, group_moments,
-                                        linregress, regularized_incomplete_beta, t_two_sided_p_value)
+                                        beta_lower_tail, linregress, t_two_sided_p_value)
 
 
 def test_incomplete_beta_known_values():
-    assert regularized_incomplete_beta(1.0, 1.0, 0.3) == pytest.approx(0.3)
-    assert regularized_incomplete_beta(2.0, 3.0, 0.4) == pytest.approx(0.5248, abs=1e-4)
+    assert beta_lower_tail(1.0, 1.0, 0.3, 0.7) == pytest.approx(0.3)
+    assert beta_lower_tail(2.0, 3.0, 0.4, 0.6) == pytest.approx(0.5248, abs=1e-4)
     assert t_two_sided_p_value(2.0, 10) == pytest.approx(0.07339, abs=1e-5)
     assert t_two_sided_p_value(0.0, 5) == pytest.approx(1.0)
     assert f_upper_p_value(1.484, 3, 30105) == pytest.approx(0.2166, abs=2e-4)
@@ -79,3 +79,12 @@ def test_anova_ignores_singleton_groups(spark):
     assert got.n_groups == 2 and got.n_total == 6
     assert got.f_statistic == pytest.approx((2 * 3 * (2 - 3) ** 2 / 1) / ((2 + 8) / 4))
     assert df.agg(F.max("v")).first()[0] == 100.0
+
+
+@pytest.mark.parametrize("t", [0.01, 0.5, 1.96, 5.0])
+def test_p_values_match_closed_forms_at_any_size(t):
+    assert t_two_sided_p_value(t, 1) == pytest.approx(2 / math.pi * math.atan(1 / t), rel=1e-12)
+    assert t_two_sided_p_value(t, 2) == pytest.approx(1 - t / math.sqrt(2 + t * t), rel=1e-12)
+    assert t_two_sided_p_value(t, 1e12) == pytest.approx(math.erfc(t / math.sqrt(2)), rel=1e-8)
+    for df in (1, 7, 1e6, 1e12):
+        assert f_upper_p_value(t, 2, df) == pytest.approx(math.exp(-df / 2 * math.log1p(2 * t / df)), rel=1e-12)
