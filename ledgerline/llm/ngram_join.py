@@ -26,6 +26,8 @@ from ledgerline.llm.word_arrays import WordHasher, mix, shingles
 # Counters of the frequency sketch. N-grams share counters; that only blurs the order, never the result.
 COUNTERS = 1 << 18
 _BLOCK = 1 << 12
+# Bits that tell for each remainder of the hashes whether a set holds an odd number of such n-grams.
+PARITY_BITS = 1024
 
 
 def _frequencies(texts: DataFrame, n: int) -> np.ndarray:
@@ -52,11 +54,11 @@ def _frequencies(texts: DataFrame, n: int) -> np.ndarray:
 
 
 def _prefixes(texts: DataFrame, n: int, percent: int, frequency: np.ndarray) -> DataFrame:
-    """Per document: size of its set, a 128-bit signature of the set, and the prefix in corpus order."""
+    """Per document: size of its set, a 128-bit signature of the set, parities, and the prefix in corpus order."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            sizes, left, right, prefixes = [], [], [], []
+            sizes, left, right, prefixes, bits = [], [], [], [], []
             for _, words, starts in hasher.slices(batch.column("text")):
                 for a, b in zip(starts[:-1], starts[1:]):
                     own = np.unique(shingles(words[a:b], n))
@@ -65,15 +67,19 @@ def _prefixes(texts: DataFrame, n: int, percent: int, frequency: np.ndarray) ->
                     sizes.append(len(own))
                     left.append(own.sum(dtype=np.uint64))
                     right.append(mix(own ^ np.uint64(n)).sum(dtype=np.uint64))
+                    odd = np.bincount(own & np.uint64(PARITY_BITS - 1), minlength=PARITY_BITS) & 1
+                    bits.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
                     prefixes.append(own[order[: len(own) - least + 1]].view(np.int64))
             lengths = np.cumsum([0, *map(len, prefixes)])
+            words = np.arange(len(bits) + 1) * (PARITY_BITS // 64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(np.array(left, np.uint64).view(np.int64)),
                  pa.array(np.array(right, np.uint64).view(np.int64)),
+                 pa.ListArray.from_arrays(pa.array(words, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *bits]))),
                  pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *prefixes])))],
-                ["doc_id", "size", "sig_a", "sig_b", "prefix"])
+                ["doc_id", "size", "sig_a", "sig_b", "bits", "prefix"])
 
-    return texts.mapInArrow(describe, "doc_id long, size long, sig_a long, sig_b long, prefix array<long>")
+    return texts.mapInArrow(describe, "doc_id long, size long, sig_a long, sig_b long, bits array<long>, prefix array<long>")
 
 
 def _whole_sets(texts: DataFrame, n: int) -> DataFrame:
@@ -87,8 +93,11 @@ def _whole_sets(texts: DataFrame, n: int) -> DataFrame:
     return texts.mapInArrow(sets, "doc_id long, grams binary")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets reach the threshold."""
+def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets reach the threshold.
+
+    Sets differ in at least as many n-grams as their parities differ in bits. That rules out most pairs
+    before any whole set is built."""
     def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -99,11 +108,15 @@ def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataF
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    x, y = (classes.select(F.col("member").alias(k), F.col("size").alias(f"size_{k}"), F.col("bits").alias(f"bits_{k}")) for k in "ab")
+    apart = F.aggregate(F.zip_with("bits_a", "bits_b", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda total, n: total + n)
+    pairs = stored(pairs.join(x, "a").join(y, "b").where(apart * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent))
+                   .select("a", "b"), "likely-pairs")
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
     sets = stored(_whole_sets(texts.join(small_side(ids), "doc_id"), n), "sets")
     a, b = (sets.select(F.col("doc_id").alias(x), F.col("grams").alias(f"grams_{x}")) for x in "ab")
     links = stored(pairs.join(a, "a").join(b, "b").select("a", "b", "grams_a", "grams_b").mapInArrow(reach, "a long, b long"), "links")
-    discard(ids, sets)
+    discard(pairs, ids, sets)
     return links
 
 
@@ -123,11 +136,12 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     described = stored(_prefixes(texts, n, percent, _frequencies(texts, n)), "prefixes")
     same_set = ["size", "sig_a", "sig_b"]
-    classes = stored(described.where("size > 0").groupBy(*same_set).agg(F.min("doc_id").alias("member"), F.first("prefix").alias("prefix"))
+    classes = stored(described.where("size > 0").groupBy(*same_set).agg(F.min("doc_id").alias("member"), F.first("bits").alias("bits"),
+                                                                                F.first("prefix").alias("prefix"))
                      .withColumn("_prefix", F.xxhash64("prefix")), "classes")
     groups = classes.groupBy("size", "_prefix").agg(F.min("member").alias("group"), F.first("prefix").alias("prefix"))
     groups = stored(groups, "groups")
-    members = stored(classes.join(groups.drop("prefix"), ["size", "_prefix"]).select("group", "member"), "members")
+    members = stored(classes.select("size", "_prefix", "member").join(groups.drop("prefix"), ["size", "_prefix"]).select("group", "member"), "members")
 
     grams = groups.select("group", "size", F.posexplode("prefix").alias("at", "gram"))
     hubs = grams.groupBy("gram").agg(F.min(F.struct("at", "group", "size")).alias("hub"), F.count("*").alias("_n")).where("_n > 1")
@@ -140,7 +154,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     to_hub = nearest.join(members, "group").select(F.col("member").alias("a"), "b")
     to_own = members.where("member <> group").select(F.col("member").alias("a"), F.col("group").alias("b"))
     tried = stored(to_hub.unionByName(to_own).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    links = _verified(tried, texts, n, percent)
+    links = _verified(tried, classes, texts, n, percent)
     parts = connected_components(links)
 
     # What still lies in different components, for every n-gram that several groups share.
@@ -159,7 +173,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     a, b = (placed.select(F.col("group").alias(f"group_{x}"), F.col("member").alias(x), F.col("part").alias(f"part_{x}")) for x in "ab")
     rest = stored(group_pairs.join(a, "group_a").join(b, "group_b").where("part_a <> part_b")
                   .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
-    more = _verified(rest, texts, n, percent)
+    more = _verified(rest, classes, texts, n, percent)
     whole = connected_components(concat([links, more]))
 
     found = classes.join(whole, classes["member"] == whole["node"], "left").select(*same_set, F.coalesce("component", "member").alias("_component"))
