@@ -147,6 +147,9 @@ ttest_slow_states = _analysis("ttest_slow_states")
 state_delay_review = _analysis("state_delay_review")
 state_delay_review_sql = _analysis("state_delay_review_sql")
 review_by_dominant_category = _analysis("review_by_dominant_category")
+delay_effect_by_category = _analysis("delay_effect_by_category")
+seller_delivery_performance = _analysis("seller_delivery_performance")
+measures_by_product_category_month = _analysis("measures_by_product_category_month")
 late_delivery_share_by_state = _analysis("late_delivery_share_by_state")
 category_summary = _analysis("category_summary")
 category_headline = _analysis("category_headline")

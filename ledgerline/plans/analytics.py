@@ -208,6 +208,19 @@ class Analytics:
     def review_by_dominant_category(self) -> DataFrame:
         return delivery.review_by_dominant_category(self.order_review_dataset)
 
+    @cached_property
+    def delay_effect_by_category(self) -> DataFrame:
+        return delivery.delay_effect_by_category(self.order_review_dataset)
+
+    @cached_property
+    def seller_delivery_performance(self) -> DataFrame:
+        s = self.star
+        return delivery.seller_delivery_performance(s.fact_orders, s.fact_order_items, s.fact_reviews, s.dim_seller)
+
+    @cached_property
+    def measures_by_product_category_month(self) -> DataFrame:
+        return category.measures_by_product_category_month(self.star.fact_orders, self.star.fact_order_items, self.star.dim_product)
+
     @cached_property
     def state_delay_review_sql(self) -> DataFrame:
         s = self.star

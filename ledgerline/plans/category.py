@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions import month_key
 from ledgerline.operators.ranking import global_rank, rank_by_value
 from ledgerline.operators.scalars import with_scalars
 from ledgerline.operators.stats import anova_from_moments, group_moments
@@ -107,6 +108,20 @@ def measures_by_category(fact_order_items: DataFrame, dim_product: DataFrame) ->
     ).orderBy("product_category_name")
 
 
+def measures_by_product_category_month(fact_orders: DataFrame, fact_order_items: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Revenue (price + freight), margin and margin fraction per category and purchase month, every order status."""
+    lines = (fact_order_items.select("order_id", "product_id", "price", "freight_value", "item_margin")
+             .join(dim_product.select("product_id", "product_category_name"), "product_id")
+             .join(fact_orders.filter(F.col("order_purchase_date").isNotNull())
+                   .select("order_id", month_key("order_purchase_date").alias("month")), "order_id"))
+    sums = lines.groupBy("product_category_name", "month").agg(
+        F.sum("price").alias("p"), F.sum("freight_value").alias("f"), F.sum("item_margin").alias("m"))
+    return sums.select(
+        "product_category_name", "month", (F.col("p") + F.col("f")).cast("decimal(18,2)").alias("total_revenue"),
+        F.col("m").cast("decimal(18,2)").alias("total_margin"),
+        F.try_divide(F.col("m").cast("double"), F.col("p").cast("double")).alias("margin_pct")).orderBy("product_category_name", "month")
+
+
 def seller_revenue_ranking(fact_order_items: DataFrame, dim_seller: DataFrame) -> DataFrame:
     """Per seller with lines: state, lines, revenue, freight, margin and revenue rank.
 

@@ -452,6 +452,20 @@ FROM review_rows GROUP BY 1""",
 SELECT product_category_name, count(*) AS reviews, round(avg(delivery_delay_days), 2) AS avg_delivery_delay_days,
   round(avg(review_score), 2) AS avg_review_score
 FROM review_rows GROUP BY 1""",
+    "seller_delivery_performance": """
+, so AS (SELECT DISTINCT i.seller_id, o.order_id, o.delivery_delay_days FROM fact_order_items i
+         JOIN fact_orders o ON i.order_id = o.order_id WHERE o.order_status = 'delivered'),
+sc AS (SELECT so.seller_id, avg(r.review_score) AS score FROM so JOIN fact_reviews r ON r.order_id = so.order_id GROUP BY 1),
+pe AS (SELECT seller_id, count(*) AS n, 100.0 * count(*) FILTER (delivery_delay_days > 0) / nullif(count(delivery_delay_days), 0) AS late
+       FROM so GROUP BY 1)
+SELECT s.seller_id, coalesce(pe.n, 0) AS delivered_orders, pe.late AS late_pct, sc.score AS avg_review_score
+FROM dim_seller s LEFT JOIN pe ON s.seller_id = pe.seller_id LEFT JOIN sc ON s.seller_id = sc.seller_id""",
+    "measures_by_product_category_month": """
+SELECT p.product_category_name, strftime(o.order_purchase_date, '%Y-%m') AS month,
+  CAST(sum(i.price + i.freight_value) AS DECIMAL(18,2)) AS total_revenue, CAST(sum(i.item_margin) AS DECIMAL(18,2)) AS total_margin,
+  CAST(sum(i.item_margin) AS DOUBLE) / nullif(CAST(sum(i.price) AS DOUBLE), 0) AS margin_pct
+FROM fact_order_items i JOIN dim_product p ON i.product_id = p.product_id JOIN fact_orders o ON i.order_id = o.order_id
+WHERE o.order_purchase_date IS NOT NULL GROUP BY 1, 2""",
     "measures_by_month": """
 , om AS (SELECT order_id, strftime(order_purchase_date, '%Y-%m') AS month, delivery_delay_days
          FROM fact_orders WHERE order_purchase_date IS NOT NULL),
