@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.scalars import with_scalars
 from ledgerline.operators.stats import f_p_value_udf, fixed_effects_regress, linregress, t_p_value_udf, welch_from_moments
 from ledgerline.plans.measures import review_totals_per_order
 
@@ -92,24 +91,33 @@ def regression_line_ends(demeaned: DataFrame, regression: DataFrame) -> DataFram
 
 
 def ttest_slow_states(dataset: DataFrame) -> DataFrame:
-    """Welch t-test of scores: the slower-delivering half of states against the rest."""
-    means = state_means(dataset)
+    """Welch t-test of scores: the slower-delivering half of states against the rest.
+
+    Mean and spread of either side follow from those of its states, so the rows are read once."""
+    score = F.col("review_score").cast("double")
+    means = dataset.groupBy("customer_state").agg(
+        F.avg("delivery_delay_days").alias("mean_delay"), F.count(score).alias("n"), F.avg(score).alias("mean"),
+        (F.var_pop(score) * F.count(score)).alias("ss"))
     k = F.count(F.lit(1)).over(Window.partitionBy())  # over the per-state rows only
     order = Window.orderBy(F.desc("mean_delay"), F.asc("customer_state"))
+    side = Window.partitionBy("is_slow")
     flagged = (means.withColumn("_k", k).withColumn("_rank", F.row_number().over(order))
-               .withColumn("is_slow", F.col("_rank") <= F.greatest(F.lit(1), F.floor(F.col("_k") / 2))))
-    groups = flagged.agg(
-        F.array_sort(F.collect_list(F.when(F.col("is_slow"), F.col("customer_state")))).alias("slow_states"),
-        F.round(F.avg(F.when(F.col("is_slow"), F.col("mean_delay"))), 2).alias("slow_avg_delay_days"),
-        F.round(F.avg(F.when(~F.col("is_slow"), F.col("mean_delay"))), 2).alias("fast_avg_delay_days"))
-    rows = dataset.join(flagged.select("customer_state", "is_slow"), "customer_state")
-    score = F.col("review_score").cast("double")
+               .withColumn("is_slow", F.col("_rank") <= F.greatest(F.lit(1), F.floor(F.col("_k") / 2)))
+               .withColumn("side_mean", F.sum(F.col("mean") * F.col("n")).over(side) / F.sum("n").over(side)))
     slow, fast = F.col("is_slow"), ~F.col("is_slow")
-    moments = rows.agg(
-        F.count_if(slow).alias("n1"), F.avg(F.when(slow, score)).alias("m1"), F.var_samp(F.when(slow, score)).alias("v1"),
-        F.count_if(fast).alias("n2"), F.avg(F.when(fast, score)).alias("m2"), F.var_samp(F.when(fast, score)).alias("v2"))
+    spread = F.col("ss") + F.col("n") * (F.col("mean") - F.col("side_mean")) ** 2
+
+    def moments(rows: Column, mark: str) -> list[Column]:
+        n = F.coalesce(F.sum(F.when(rows, F.col("n"))), F.lit(0))
+        return [n.alias(f"n{mark}"), F.max(F.when(rows, F.col("side_mean"))).alias(f"m{mark}"),
+                F.try_divide(F.sum(F.when(rows, spread)), n - 1).alias(f"v{mark}")]
+
     c = F.col
-    return with_scalars(groups, moments).select(
+    return flagged.agg(
+        F.array_sort(F.collect_list(F.when(slow, c("customer_state")))).alias("slow_states"),
+        F.round(F.avg(F.when(slow, c("mean_delay"))), 2).alias("slow_avg_delay_days"),
+        F.round(F.avg(F.when(fast, c("mean_delay"))), 2).alias("fast_avg_delay_days"),
+        *moments(slow, "1"), *moments(fast, "2")).select(
         "slow_states", c("n1").cast("bigint").alias("n_slow"), c("n2").cast("bigint").alias("n_fast"),
         F.round("m1", 3).alias("slow_avg_review"), F.round("m2", 3).alias("fast_avg_review"),
         "slow_avg_delay_days", "fast_avg_delay_days",
