@@ -3,8 +3,8 @@
 A hash over the bytes before each candidate place cuts texts into chunks. The cuts depend on the content
 alone, so a passage gives the same chunks wherever it stands, and a task encodes each of them once. The
 ids of two chunks agree with those of the whole text if the vocabulary's word splitter always parts the
-text there, which holds between a letter and a space that a letter follows. Any other place where the hash
-asks for a cut is repaired by encoding both sides as one chunk."""
+text there, which holds between a letter and a space that a letter follows. The hash is asked at such
+places alone; everywhere else the text on both sides is encoded as one chunk."""
 
 from __future__ import annotations
 
@@ -17,13 +17,13 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.word_arrays import mix, text_buffer
+from ledgerline.llm.word_arrays import SLICE_BYTES, mix, row_slices, text_buffer
 
 # How byte-level vocabularies of this family part a text into words before they merge bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WINDOW = 16
 WORDS_PER_CHUNK = 64
-CACHED_BYTES = 96 << 20
+CACHED_BYTES = 32 << 20
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
 
@@ -48,12 +48,17 @@ def load_encoding(path: str) -> tiktoken.Encoding:
 
 def chunk_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Offsets at which chunks end, the ends of texts included."""
-    seams = np.flatnonzero(_LETTER[data[:-2]] & (data[1:-1] == 0x20) & _LETTER[data[2:]]) + 1 if len(data) > 2 else np.zeros(0, np.int64)
-    seams = seams[seams >= WINDOW]
-    state = np.zeros(len(seams), np.uint64)
-    for k in range(1, WINDOW + 1):
-        state = state * np.uint64(0x100000001B3) + data[seams - k]
-    return np.union1d(seams[mix(state) % np.uint64(WORDS_PER_CHUNK) == 0], offsets)
+    found = [offsets]
+    for start in range(0, len(data), SLICE_BYTES):
+        first = max(0, start - WINDOW)
+        part = data[first : start + SLICE_BYTES + 2]
+        seams = np.flatnonzero(_LETTER[part[:-2]] & (part[1:-1] == 0x20) & _LETTER[part[2:]]) + 1
+        seams = seams[seams >= WINDOW]
+        state = np.zeros(len(seams), np.uint64)
+        for k in range(1, WINDOW + 1):
+            state = state * np.uint64(0x100000001B3) + part[seams - k]
+        found.append(seams[mix(state) % np.uint64(WORDS_PER_CHUNK) == 0] + first)
+    return np.unique(np.concatenate(found))
 
 
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -63,10 +68,10 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     Null and empty texts have no ids. Every row gives one row, repeated rows included."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, known, held = load_encoding(vocabulary), {}, 0
-        for batch in batches:
+        for batch in (rows for whole in batches for rows in row_slices(whole, "text")):
             data, offsets = text_buffer(batch.column("text"))
-            ends = chunk_ends(data[: offsets[-1]], offsets)
-            ends = ends[ends >= offsets[0]]
+            data, offsets = data[offsets[0] : offsets[-1]], offsets - offsets[0]
+            ends = chunk_ends(data, offsets)
             ids = []
             for a, b in zip(ends[:-1], ends[1:]):
                 chunk = data[a:b].tobytes()
@@ -90,7 +95,7 @@ def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """Add ``text`` to a table with doc_id and ids. Bytes that are no valid UTF-8 become U+FFFD."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(vocabulary)
-        for batch in batches:
+        for batch in (rows for whole in batches for rows in row_slices(whole, "ids")):
             texts = [encoding.decode(np.frombuffer(x.as_buffer(), "<u4").tolist()) if x.is_valid else None for x in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.select(["doc_id", "ids"]).columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
