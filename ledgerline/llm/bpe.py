@@ -68,7 +68,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     Null and empty texts have no ids. Every row gives one row, repeated rows included."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, known, held = load_encoding(vocabulary), {}, 0
-        for batch in (rows for whole in batches for rows in row_slices(whole, "text")):
+        for batch in row_slices(batches, "text"):
             data, offsets = text_buffer(batch.column("text"))
             data, offsets = data[offsets[0] : offsets[-1]], offsets - offsets[0]
             ends = chunk_ends(data, offsets)
@@ -95,7 +95,7 @@ def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """Add ``text`` to a table with doc_id and ids. Bytes that are no valid UTF-8 become U+FFFD."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(vocabulary)
-        for batch in (rows for whole in batches for rows in row_slices(whole, "ids")):
+        for batch in row_slices(batches, "ids"):
             texts = [encoding.decode(np.frombuffer(x.as_buffer(), "<u4").tolist()) if x.is_valid else None for x in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.select(["doc_id", "ids"]).columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 

@@ -34,8 +34,10 @@ SCRIPTS = ((0x0000, "latin"), (0x0370, "greek"), (0x0400, "cyrillic"), (0x0530,
 _WORD = re.compile(r"[^\W\d_]+")
 _STARTS = [start for start, _ in SCRIPTS]
 _SCRIPT_NO = {name: k for k, name in enumerate(dict.fromkeys(name for _, name in SCRIPTS))}
-_BATCH_WORDS = 1_000_000
-_CACHED_WORDS = 400_000
+# Words that a task labels, keeps the scores of, and scores at a time. They bound its memory.
+_BATCH_WORDS = 300_000
+_CACHED_WORDS = 200_000
+_SCORED_WORDS = 10_000
 
 
 def words_of(text: str) -> list[str]:
@@ -155,7 +157,8 @@ class Labeller:
             self._reset()
         if new := [w for w in dict.fromkeys(words) if w not in self.known]:
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.scores = np.concatenate([self.scores, self.model.score(new)])
+            parts = [self.model.score(new[k : k + _SCORED_WORDS]) for k in range(0, len(new), _SCORED_WORDS)]
+            self.scores = np.concatenate([self.scores, *parts])
         return self.scores[np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))]
 
     def label(self, texts: list[str | None]) -> list[list[tuple[int, int, int]]]:

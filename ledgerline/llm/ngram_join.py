@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.tables import concat, discard, small_side, stored
-from ledgerline.llm.word_arrays import WordHasher, mix, shingles
+from ledgerline.llm.word_arrays import WordHasher, mix, row_slices, shingles
 
 # Counters of the frequency sketch. N-grams share counters; that only blurs the order, never the result.
 COUNTERS = 1 << 18
@@ -57,7 +57,7 @@ def _prefixes(texts: DataFrame, n: int, percent: int, frequency: np.ndarray) ->
     """Per document: size of its set, a 128-bit signature of the set, parities, and the prefix in corpus order."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for batch in batches:
+        for batch in row_slices(batches, "text"):
             sizes, left, right, prefixes, bits = [], [], [], [], []
             for _, words, starts in hasher.slices(batch.column("text")):
                 for a, b in zip(starts[:-1], starts[1:]):
@@ -85,7 +85,7 @@ def _prefixes(texts: DataFrame, n: int, percent: int, frequency: np.ndarray) ->
 def _whole_sets(texts: DataFrame, n: int) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for batch in batches:
+        for batch in row_slices(batches, "text"):
             own = [np.unique(shingles(words[a:b], n)).tobytes() for _, words, starts in hasher.slices(batch.column("text"))
                    for a, b in zip(starts[:-1], starts[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(own, pa.binary())], ["doc_id", "grams"])

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _WHITE_SPACE = np.zeros(256, bool)
 _WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -43,15 +43,16 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)), ends
 
 
-def row_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Runs of rows that hold about ``SLICE_BYTES`` in ``column``; a longer value stands alone."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
-    row = 0
-    while row < len(ends):
-        before = ends[row - 1] if row else 0
-        end = max(row + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
-        yield batch.slice(row, end - row)
-        row = end
+def row_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The rows in runs that hold about ``SLICE_BYTES`` in ``column``; a longer value stands alone."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        row = 0
+        while row < len(ends):
+            before = ends[row - 1] if row else 0
+            end = max(row + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+            yield batch.slice(row, end - row)
+            row = end
 
 
 class WordHasher:
