@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import quality, reports
+from ledgerline.plans import delivery, quality, reports, trends
 from ledgerline.plans.analytics import Analytics
-from ledgerline.plans.star import PinnedStar, Star
+from ledgerline.plans.star import PinnedStar, Star, order_line_totals
 from ledgerline.plans.star import star_schema_load as _star_schema_load
 
 
@@ -153,6 +153,8 @@ measures_by_product_category_month = _analysis("measures_by_product_category_mon
 late_delivery_share_by_state = _analysis("late_delivery_share_by_state")
 category_summary = _analysis("category_summary")
 category_headline = _analysis("category_headline")
+category_cross_sell = _analysis("category_cross_sell")
+rfm_segment_migration = _analysis("rfm_segment_migration")
 top_categories = _analysis("top_categories")
 anova_price_by_category = _analysis("anova_price_by_category")
 seller_revenue_ranking = _analysis("seller_revenue_ranking")
@@ -176,3 +178,15 @@ def delay_review_scatter(spark: SparkSession, raw_dir: str, seed: int = 42) -> D
 def state_delay_histogram(spark: SparkSession, raw_dir: str, state: str | None = None) -> DataFrame:
     """Delay histogram of one state (default: the state with the most reviewed deliveries)."""
     return analytics(spark, raw_dir).state_delay_histogram(state)
+
+
+def fulfilment_stages_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Days for approval, handling and transit per buyer state."""
+    star = Star.from_raw(spark, raw_dir)
+    return delivery.fulfilment_stages_by_state(star.fact_orders, star.raw.raw_order_items, star.dim_customer)
+
+
+def revenue_revisions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How later extracts restate the monthly trend."""
+    star = Star.from_raw(spark, raw_dir)
+    return trends.revenue_revisions(star.raw.raw_orders, star.customer_map, order_line_totals(star.valid_items))

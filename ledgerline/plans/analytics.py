@@ -78,6 +78,10 @@ class Analytics:
     def top_segment_revenue_pct(self) -> DataFrame:
         return rfm.top_segment_revenue_pct(self.rfm_segments, measures.total_line_revenue(self.star.fact_order_items))
 
+    @cached_property
+    def rfm_segment_migration(self) -> DataFrame:
+        return rfm.rfm_segment_migration(self.star.fact_orders)
+
     @cached_property
     def rfm_top_spenders(self) -> DataFrame:
         return rfm.rfm_top_spenders(self.rfm_scores_ntile)
@@ -252,6 +256,10 @@ class Analytics:
     def anova_price_by_category(self) -> DataFrame:
         return category.anova_price_by_category(self.star.fact_order_items, self.star.dim_product)
 
+    @cached_property
+    def category_cross_sell(self) -> DataFrame:
+        return category.category_cross_sell(self.star.fact_orders, self.star.fact_order_items, self.star.dim_product)
+
     @cached_property
     def seller_revenue_ranking(self) -> DataFrame:
         return category.seller_revenue_ranking(self.star.fact_order_items, self.star.dim_seller)

@@ -136,3 +136,25 @@ def seller_revenue_ranking(fact_order_items: DataFrame, dim_seller: DataFrame) -
     ranked = global_rank(with_state, "revenue", "seller_id", "revenue_rank")
     return ranked.select("seller_id", "seller_state", "lines", "revenue", "freight", "margin", "revenue_rank") \
         .orderBy("revenue_rank", "seller_id")
+
+
+def category_cross_sell(fact_orders: DataFrame, fact_order_items: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Pairs of categories that the same persons had delivered, and how much more often than chance (lift).
+
+    Persons are first counted per set of categories. There are few such sets, so pairs are formed from
+    them and not from persons."""
+    delivered = fact_orders.filter(F.col("order_status") == "delivered").select("order_id", "customer_unique_id")
+    bought = (fact_order_items.select("order_id", "product_id").join(delivered, "order_id")
+              .join(dim_product.select("product_id", "product_category_name"), "product_id"))
+    sets = (bought.groupBy("customer_unique_id").agg(F.sort_array(F.collect_set("product_category_name")).alias("categories"))
+            .groupBy("categories").agg(F.count(F.lit(1)).alias("persons")).filter(F.size("categories") > 0))
+    first = sets.select("categories", "persons", F.explode("categories").alias("category_a"))
+    pairs = (first.select("category_a", "persons", F.explode(F.filter("categories", lambda c: c > F.col("category_a"))).alias("category_b"))
+             .groupBy("category_a", "category_b").agg(F.sum("persons").alias("customers_both")))
+    single = first.groupBy("category_a").agg(F.sum("persons").alias("customers_a"))
+    counted = (pairs.join(single, "category_a")
+               .join(single.select(F.col("category_a").alias("category_b"), F.col("customers_a").alias("customers_b")), "category_b"))
+    everyone = with_scalars(counted, sets.agg(F.sum("persons").alias("_n")))
+    lift = F.col("customers_both").cast("double") * F.col("_n") / (F.col("customers_a").cast("double") * F.col("customers_b"))
+    return (everyone.select("category_a", "category_b", "customers_a", "customers_b", "customers_both", lift.alias("lift"))
+            .orderBy("category_a", "category_b"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions import fractional_days, parse_mixed_ts
 from ledgerline.operators.stats import f_p_value_udf, fixed_effects_regress, linregress, t_p_value_udf, welch_from_moments
 from ledgerline.plans.measures import review_totals_per_order
 
@@ -261,3 +262,25 @@ def late_delivery_share_by_state(fact_orders: DataFrame, dim_customer: DataFrame
         "customer_state", F.col("delivered_orders").cast("bigint").alias("delivered_orders"),
         F.col("late_orders").cast("bigint").alias("late_orders"),
         (F.col("late_orders") * 100.0 / F.col("delivered_orders")).alias("late_pct")).orderBy("customer_state")
+
+
+def fulfilment_stages_by_state(fact_orders: DataFrame, raw_order_items: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Per buyer state: mean days that delivered orders spend on approval, at the seller and in transit, the
+    days promised, and the share of orders handed to the carrier after a shipping limit of their lines.
+
+    Orders with a missing timestamp are left out. Sums are taken per person before persons meet their state."""
+    limits = (raw_order_items.select("order_id", parse_mixed_ts("shipping_limit_date").alias("limit"))
+              .groupBy("order_id").agg(F.min("limit").alias("limit")))
+    purchase, approved, carrier, customer, estimate = (
+        "order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date",
+        "order_estimated_delivery_date")
+    stages = {"approval_days": (approved, purchase), "handling_days": (carrier, approved), "transit_days": (customer, carrier),
+              "promised_days": (estimate, purchase)}
+    complete = fact_orders.filter(F.col("order_status") == "delivered").dropna(subset=[purchase, approved, carrier, customer, estimate])
+    per_person = complete.join(limits, "order_id", "left").groupBy("customer_unique_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(F.col(carrier) > F.col("limit")).alias("late"),
+        *(F.sum(fractional_days(*ends)).alias(name) for name, ends in stages.items()))
+    per_state = (per_person.join(dim_customer.select("customer_unique_id", "customer_state"), "customer_unique_id")
+                 .groupBy("customer_state").agg(*(F.sum(c).alias(c) for c in ("orders", "late", *stages))))
+    return per_state.select("customer_state", "orders", *((F.col(name) / F.col("orders")).alias(name) for name in stages),
+                            (100.0 * F.col("late") / F.col("orders")).alias("late_handover_pct")).orderBy("customer_state")

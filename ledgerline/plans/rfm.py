@@ -247,3 +247,27 @@ def longest_inactive_customers(base: DataFrame, top: int = 20, cutoff_days: int
         F.col("monetary").alias("lifetime_value"), F.col("recency_days").alias("days_since_last_order"),
         F.when(F.col("recency_days") > cutoff_days, 1).otherwise(0).cast("int").alias("is_at_risk")
     ).orderBy("position")
+
+
+def rfm_segment_migration(fact_orders: DataFrame, days: int = AT_RISK_DAYS) -> DataFrame:
+    """Customers by their segment ``days`` ago and now, with what they have spent since.
+
+    The earlier segment ranks the customers of that time among themselves; who had no delivered order
+    then is 'New'."""
+    delivered = delivered_orders(fact_orders)
+    cut_off = F.date_sub(delivered.agg(F.max("order_purchase_date")).scalar(), days)
+
+    def segments(orders: DataFrame, name: str) -> DataFrame:
+        scores = rfm_scores(rfm_positions(rfm_base(orders)))
+        return scores.select("customer_unique_id", segment_of(F.col("r_score"), F.col("f_score")).alias(name))
+
+    since = (delivered.filter(F.col("order_purchase_date") > cut_off)
+             .groupBy("customer_unique_id").agg(F.sum("order_value").alias("_since")))
+    moves = (segments(delivered, "segment_now")
+             .join(segments(delivered.filter(F.col("order_purchase_date") <= cut_off), "segment_before"), "customer_unique_id", "left")
+             .join(since, "customer_unique_id", "left")
+             .groupBy(F.coalesce("segment_before", F.lit("New")).alias("segment_before"), "segment_now")
+             .agg(F.count(F.lit(1)).alias("customers"), F.coalesce(F.sum("_since"), F.lit(0)).cast("decimal(18,2)").alias("revenue_since")))
+    of_before = F.sum("customers").over(Window.partitionBy("segment_before"))  # over at most thirty rows
+    return (moves.withColumn("pct_of_before", 100.0 * F.col("customers") / of_before)
+            .select("segment_before", "segment_now", "customers", "revenue_since", "pct_of_before").orderBy("segment_before", "segment_now"))

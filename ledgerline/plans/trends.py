@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import day_name, is_weekend, month_key, month_key_to_number
+from ledgerline.functions import day_name, is_weekend, month_key, month_key_to_number, parse_mixed_ts
+from ledgerline.operators.cleaning import latest_per_key
 from ledgerline.plans.rfm import delivered_orders
 
 APPROX_DISTINCT_RSD = 0.01
@@ -100,3 +101,30 @@ def orders_by_weekday(fact_orders: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("bigint").alias("total_orders"),
                  F.sum("order_value").cast("decimal(18,2)").alias("total_revenue"))
             .orderBy("_dow").drop("_dow"))
+
+
+def revenue_revisions(raw_orders: DataFrame, customer_map: DataFrame, line_totals: DataFrame) -> DataFrame:
+    """How the extracts of each month restate delivered orders and revenue of purchase months.
+
+    An order's last row of each extract month replaces what was known of it: it counts for its purchase
+    month and takes back the month that the order counted for until then."""
+    dated = (raw_orders.filter(F.col("extracted_at").isNotNull())
+             .withColumn("as_of_month", month_key(F.to_date("extracted_at"))))
+    known = (latest_per_key(dated, ["order_id", "as_of_month"], ["extracted_at"])
+             .join(customer_map.select("customer_id", F.lit(True).alias("_known")), "customer_id", "left")
+             .join(line_totals, "order_id", "left"))
+    counts = (F.col("order_status") == "delivered") & F.col("_known")
+    month = F.when(counts, month_key(F.to_date(parse_mixed_ts("order_purchase_timestamp"))))
+    versions = known.select("order_id", "as_of_month", month.alias("month"), F.coalesce("_lines_value", F.lit(0)).alias("value")) \
+        .withColumn("before", F.lag("month").over(Window.partitionBy("order_id").orderBy("as_of_month")))
+    moved = versions.filter(~F.col("month").eqNullSafe(F.col("before")))
+    effects = F.array(F.struct(F.col("month").alias("month"), F.lit(1).alias("sign")), F.struct(F.col("before").alias("month"), F.lit(-1).alias("sign")))
+    changes = (moved.select("as_of_month", "value", F.inline(effects)).filter(F.col("month").isNotNull())
+               .groupBy("as_of_month", "month")
+               .agg(F.sum("sign").alias("orders_change"), F.sum(F.col("value") * F.col("sign")).alias("revenue_change"))
+               .filter((F.col("orders_change") != 0) | (F.col("revenue_change") != 0)))
+    so_far = Window.partitionBy("month").orderBy("as_of_month").rowsBetween(Window.unboundedPreceding, 0)
+    return changes.select(
+        "as_of_month", "month", F.sum("orders_change").over(so_far).alias("orders"),
+        F.sum("revenue_change").over(so_far).cast("decimal(18,2)").alias("revenue"), "orders_change",
+        F.col("revenue_change").cast("decimal(18,2)").alias("revenue_change")).orderBy("as_of_month", "month")
