@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.tables import discard, stored
 
-# Caps that an average vector belongs to, and vectors of a label that an average cap holds.
+# Caps that every vector belongs to at least, and vectors of a label that an average cap holds.
 CAPS_PER_VECTOR = 24
 CAP_ROWS = 64
 # Rows of a block; larger caps are compared block by block.
@@ -36,17 +36,26 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _largest(values: np.ndarray, n: int) -> np.ndarray:
+    return np.partition(values, values.shape[1] - n, axis=1)[:, values.shape[1] - n :] if n < values.shape[1] else values
+
+
 def caps_of(rows: np.ndarray, words: int) -> list[np.ndarray]:
-    """The caps of each unit vector: those beyond the threshold that gives ``CAPS_PER_VECTOR`` on average,
-    and always the closest."""
+    """The caps of each unit vector: those beyond the threshold that random vectors pass
+    ``CAPS_PER_VECTOR`` times on average, and always as many of the closest.
+
+    The sums of a vector spread unevenly, the more so the larger the codebooks, so the threshold alone
+    would leave many vectors with a single cap."""
     width = rows.shape[1]
     cut = max(1, width // 2)
     left = rows[:, :cut] @ _codebook(0, words, cut).T * np.sqrt(cut)
     right = rows[:, cut:] @ _codebook(1, words, width - cut).T * np.sqrt(width - cut) if width > cut else np.zeros((len(rows), 1))
     least = NormalDist().inv_cdf(1 - min(0.5, CAPS_PER_VECTOR / (words * right.shape[1])))
+    # The n largest sums are made of the n largest terms of each side.
+    sums = (_largest(left, CAPS_PER_VECTOR)[:, :, None] + _largest(right, CAPS_PER_VECTOR)[:, None]).reshape(len(rows), -1)
+    own = _largest(sums, CAPS_PER_VECTOR).min(axis=1)
     out = []
-    for a, b in zip(left, right):
-        near = np.minimum(least, a.max() + b.max())
+    for a, b, near in zip(left, right, np.minimum(least, own)):
         first = np.flatnonzero(a + b.max() >= near)
         i, j = np.nonzero(a[first, None] + b >= near)
         out.append(first[i] * len(b) + j)

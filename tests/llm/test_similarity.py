@@ -6,7 +6,7 @@ import pytest
 
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.ngram_join import similar_documents
-from ledgerline.llm.vector_join import similar_vectors
+from ledgerline.llm.vector_join import CAPS_PER_VECTOR, caps_of, similar_vectors
 
 
 def smallest_reachable(nodes, links):
@@ -60,5 +60,18 @@ def test_similar_vectors_equal_all_pairs(spark):
     assert np.mean([got[k].component_id == least[k] for k in got]) > 0.98
 
 
+@pytest.mark.parametrize("words", [28, 274, 867])
+def test_close_vectors_share_a_cap_in_labels_of_any_size(words):
+    """The codebooks of labels with 2,000, 200,000 and 2 million vectors."""
+    rng = np.random.default_rng(11)
+    x, y = rng.standard_normal((2, 400, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(axis=1, keepdims=True) * x
+    y /= np.linalg.norm(y, axis=1, keepdims=True)
+    caps = caps_of(np.concatenate([x, 0.982 * x + np.sqrt(1 - 0.982**2) * y]), words)
+    assert min(map(len, caps)) >= CAPS_PER_VECTOR
+    assert np.mean([len(np.intersect1d(a, b)) > 0 for a, b in zip(caps[:400], caps[400:])]) > 0.99
+
+
 def test_no_vectors(spark):
     assert similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
