@@ -101,17 +101,31 @@ def mix_sources(docs: DataFrame, weights: Sequence[int], block_words: int = BLOC
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[int], block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The mixture as text: the columns of ``docs``, with a row for each time that a document is taken.
+    """The mixture as text: the columns of ``docs``, with a row for each stretch of a document that is taken,
+    and for each time that it is.
 
-    Each row holds those parts of the text, white space included, that the mixture takes at least that
-    often. Documents that it doesn't take, or without words, have no row. doc_id must be a key."""
+    A stretch is what adjacent blocks hold of the text, white space included, so no text runs on over a gap.
+    Documents that the mixture doesn't take, or without words, have no row. doc_id must be a key."""
     counts, pieces = mix_sources(docs, weights, block_words)
     parts = F.sort_array(F.collect_list(F.struct("from_word", "words", "uses")))
     taken = (pieces.join(counts.select("row_no", "doc_id"), "row_no").groupBy("doc_id")
              .agg(parts.alias("_parts"), F.max("uses").alias("_most")))
-    whole = docs.join(taken.hint("shuffle_hash"), "doc_id").withColumn("_time", F.explode(F.sequence(F.lit(1).cast("long"), "_most")))
-    # Leading white space makes a first part without a word.
-    words = F.when(F.col("text").rlike(r"^[\x20\x09-\x0D]"), F.slice(F.col("_words"), 2, F.size("_words"))).otherwise(F.col("_words"))
-    text = F.array_join(F.transform(F.filter("_parts", lambda p: p["uses"] >= F.col("_time")),
-                                    lambda p: F.array_join(F.slice("_own", (p["from_word"] + 1).cast("int"), p["words"].cast("int")), "")), "")
-    return whole.withColumn("_words", F.split("text", _WORD_STARTS, -1)).withColumn("_own", words).withColumn("text", text).select(*docs.columns)
+
+    def end(part: Column) -> Column:
+        return part["from_word"] + part["words"]
+
+    def stretches(words: Column, time: Column) -> Column:
+        def edge(part: Column, other: Column, gap: Column) -> Column:
+            return (part["uses"] >= time) & F.coalesce((other["uses"] < time) | gap, F.lit(True))
+
+        before, after = lambda at: F.get("_parts", at - 1), lambda at: F.get("_parts", at + 1)
+        firsts = F.filter("_parts", lambda p, at: edge(p, before(at), end(before(at)) < p["from_word"]))
+        lasts = F.filter("_parts", lambda p, at: edge(p, after(at), end(p) < after(at)["from_word"]))
+        return F.zip_with(firsts, lasts, lambda a, b: F.array_join(
+            F.slice(words, (a["from_word"] + 1).cast("int"), (end(b) - a["from_word"]).cast("int")), ""))
+
+    # An array of one element holds the words, so that a text is split once and not for each stretch.
+    split = F.array(F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), _WORD_STARTS, -1))
+    times = F.sequence(F.lit(1).cast("long"), "_most")
+    texts = F.flatten(F.flatten(F.transform(split, lambda words: F.transform(times, lambda time: stretches(words, time)))))
+    return docs.join(taken.hint("shuffle_hash"), "doc_id").withColumn("text", F.explode(texts)).select(*docs.columns)

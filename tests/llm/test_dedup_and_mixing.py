@@ -97,6 +97,7 @@ def test_mixture_comes_near_its_targets_and_gives_real_text(docs, no_docs, texts
         own = r.text.split()
         words[r.doc_id] += len(own)
         assert not Counter(own) - Counter(own + texts[r.doc_id].split()) and len(r.text) <= len(texts[r.doc_id])
+        assert r.text in texts[r.doc_id]
     whole = {r.doc_id: r.taken for r in rows if r.taken}
     assert sum(words.values()) >= 0.99 * sum(whole.values()) and words.keys() == whole.keys()
     assert mixed_documents(no_docs, (5, 2, 1)).count() == 0
