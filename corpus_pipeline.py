@@ -16,14 +16,12 @@ from ledgerline.llm.ngram_join import similar_documents
 from ledgerline.llm.queries import SOURCE_WEIGHTS, vocabulary_path, without
 from ledgerline.llm.tables import read_table, stored
 
-# A document goes if no language holds at least this share of its words.
-LEAST_LANGUAGE_SHARE = 0.3
-
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter, and those that no language dominates. A missing lang is filled in."""
-    found = stored(identify_languages(docs, train(docs)).select("doc_id", "lang_pred", "score"), "languages")
-    kept = without(docs, found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SHARE)).select("doc_id"))
+    """Drop documents without a letter, and those in none of the languages that lang names. Mixed texts of these
+    languages stay. A missing lang is filled in."""
+    found = stored(identify_languages(docs, train(docs), known_only=True).select("doc_id", "lang_pred"), "languages")
+    kept = without(docs, found.where(F.col("lang_pred") == UNKNOWN).select("doc_id"))
     unlabelled = kept.where("lang IS NULL").drop("lang").join(found.select("doc_id", F.col("lang_pred").alias("lang")), "doc_id")
     return kept.where("lang IS NOT NULL").unionByName(unlabelled).select(*docs.columns)
 

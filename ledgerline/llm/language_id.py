@@ -74,6 +74,21 @@ class LanguageModel:
     sequences: np.ndarray  # slots x languages: log-probability
     scripts: np.ndarray  # scripts x languages: 0, or the penalty where a language does not use a script
 
+    def foreign(self) -> np.ndarray:
+        """Per language the mean log-probability of a letter sequence from the other languages. With a single
+        language, half way from its own sequences to evenly spread ones."""
+        counted = np.exp(self.sequences)
+        counted -= counted.min(axis=0)  # what smoothing gives to sequences that did not occur
+        means = (counted / counted.sum(axis=0)).T @ self.sequences
+        if len(means) == 1:
+            return (means[0] + self.sequences.mean(axis=0)) / 2
+        return (means.sum(axis=0) - means.diagonal()) / (len(means) - 1)
+
+    def fit(self, words: list[str], foreign: np.ndarray) -> np.ndarray:
+        """How much more probable the letter sequences of words are than ``foreign`` ones, summed by word."""
+        slots, owners = _slots(words)
+        return np.stack([np.bincount(owners, self.sequences[slots, k] - foreign[k], len(words))[: len(words)] for k in range(len(foreign))], 1)
+
     def score(self, words: list[str]) -> np.ndarray:
         """Scores of words, one row each and one column per language."""
         slots, owners = _slots(words)
@@ -144,8 +159,9 @@ def viterbi(scores: np.ndarray, starts: np.ndarray, penalty: float) -> np.ndarra
 class Labeller:
     """Labels texts with a model; keeps the scores of words it has seen."""
 
-    def __init__(self, model: LanguageModel, penalty: float) -> None:
+    def __init__(self, model: LanguageModel, penalty: float, known_only: bool = False) -> None:
         self.model, self.penalty = model, penalty
+        self.foreign = model.foreign() if known_only and model.languages else None
         self._reset()
 
     def _reset(self) -> None:
@@ -179,20 +195,32 @@ class Labeller:
         if not words or not self.model.languages:
             return [[] for _ in starts[1:]]
         labels = viterbi(self._rows(words), starts, self.penalty)
+        known = np.ones(len(starts) - 1, bool) if self.foreign is None else self._fits(words, labels, starts)
         cuts = np.union1d(np.flatnonzero(np.diff(labels)) + 1, starts)
         at = np.searchsorted(cuts, starts)
-        return [[(int(labels[p]), int(p - starts[k]), int(q - p)) for p, q in zip(cuts[a:b], cuts[a + 1 : b + 1])]
+        return [[(int(labels[p]), int(p - starts[k]), int(q - p)) for p, q in zip(cuts[a:b], cuts[a + 1 : b + 1])] if known[k] else []
                 for k, (a, b) in enumerate(zip(at[:-1], at[1:]))]
 
+    def _fits(self, words: list[str], labels: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Whether the words of each text fit the languages they are labelled with better than foreign words."""
+        total = np.zeros(len(words) + 1)
+        for k in range(0, len(words), _SCORED_WORDS):
+            part = words[k : k + _SCORED_WORDS]
+            total[k + 1 : k + 1 + len(part)] = self.model.fit(part, self.foreign)[np.arange(len(part)), labels[k : k + len(part)]]
+        total = total.cumsum()
+        return total[starts[1:]] > total[starts[:-1]]
+
 
-def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENALTY, known_only: bool = False) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, lang_pred, score and spans.
 
     ``spans`` lists language, first word and number of words of each stretch. lang_pred is the language
     with the most words, the first by name among equals, and score its share of the words. A text that is
-    null or has no letter gives ``und`` with score 0 and no spans, as does a model without languages."""
+    null or has no letter gives ``und`` with score 0 and no spans, as does a model without languages. With
+    ``known_only``, so does a text whose letter sequences fit its languages no better than those of other
+    languages do; a mixed text is held against the language of each span."""
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        labeller, names = Labeller(model, penalty), model.languages
+        labeller, names = Labeller(model, penalty, known_only), model.languages
         for batch in batches:
             found = labeller.label(list(batch["text"]))
             best, score = [], []

@@ -33,6 +33,10 @@ def test_languages_of_whole_and_mixed_texts(spark, docs, no_docs):
     got = {r.doc_id: r for r in identify_languages(spark.createDataFrame(asked, "doc_id long, text string"), model).collect()}
     assert [got[k].lang_pred for k in range(1, 8)] == ["aa", "bb", "cc", "aa", "und", "und", "und"]
     assert [(s.lang, s.first_word, s.words) for s in got[4].spans] == [("aa", 0, 30), ("bb", 30, 20)] and got[4].score == 0.6
+    # Made up for the test: a text in a language that was not learned.
+    asked.append((8, "zdrgwy kpolsk bjuzk wrzczy"))
+    known = {r.doc_id: r for r in identify_languages(spark.createDataFrame(asked, "doc_id long, text string"), model, known_only=True).collect()}
+    assert known.pop(8).lang_pred == "und" and known == got
     assert identify_languages(no_docs, model).count() == 0
     assert {r.lang_pred for r in identify_languages(docs, train(no_docs)).collect()} == {"und"}
 
