@@ -66,6 +66,16 @@ class NoticeFinder:
                 at = plain.find(phrase, at + 1)
         return found
 
+    @staticmethod
+    def _matches(pattern: regex.Pattern, text: str, start: int, end: int) -> Iterator[regex.Match]:
+        """The best match between two places, and those before and after it."""
+        open_parts = [(start, end)]
+        while open_parts:
+            a, b = open_parts.pop()
+            if m := pattern.search(text, a, b):
+                yield m
+                open_parts += [(a, m.start()), (m.end(), b)]
+
     def similar(self, text: str) -> list[tuple[int, int, str, float]]:
         """Notices with errors: first character, end, label and score."""
         windows: dict[int, list[list[int]]] = {}
@@ -82,7 +92,7 @@ class NoticeFinder:
         for k, spans in windows.items():
             pattern, size, _, label = self.notices[k]
             for a, b in spans:
-                found += [(m.start(), m.end(), label, 1 - sum(m.fuzzy_counts) / size) for m in pattern.finditer(text, max(0, a), b)]
+                found += [(m.start(), m.end(), label, 1 - sum(m.fuzzy_counts) / size) for m in self._matches(pattern, text, max(0, a), b)]
         return sorted(found)
 
 

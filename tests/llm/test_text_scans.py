@@ -59,9 +59,11 @@ def test_personal_data_by_form_and_by_context(spark, no_docs):
 
 
 def test_licences_exact_and_with_errors(spark, no_docs):
-    rows = [(1, "Used Under the MIT-License, under the mit license."), (2, "GNU Genral Publik License"), (3, None), (4, "under the mit"), (5, "é" * 9)]
+    rows = [(1, "Used Under the MIT-License, under the mit license."), (2, "GNU Genral Publik License"), (3, None), (4, "under the mit"), (5, "é" * 9),
+            (6, "al rights reserved all rights reserved")]
     got = {r.doc_id: r for r in find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [(p.first_word, p.words, p.label) for p in got[1].places] == [(1, 4, "mit"), (5, 4, "mit")]
     assert [n.label for n in got[2].notices] == ["gpl"] and got[2].notices[0].score < 1
     assert [got[k].n_words for k in (3, 4, 5)] == [0, 3, 1] and not any(got[k].places or got[k].notices for k in (3, 4, 5))
+    assert [(n.start, n.end, n.score == 1) for n in got[6].notices] == [(0, 18, False), (19, 38, True)]
     assert find_licenses(no_docs).count() == 0
