@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.bpe import decode_documents, encode_documents
 from ledgerline.llm.exact_dedup import exact_duplicates
+from ledgerline.llm.fill_in_middle import fill_in_middle, original_text
 from ledgerline.llm.language_id import identify_languages, train
 from ledgerline.llm.licenses import find_licenses
 from ledgerline.llm.line_dedup import drop_repeated_lines
 from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.ngram_join import similar_documents
+from ledgerline.llm.packing import pack_documents
+from ledgerline.llm.periodic_runs import collapse_periodic_runs
 from ledgerline.llm.personal_data import FORMS, find_personal_data
 from ledgerline.llm.sharding import shard_by_bytes
 from ledgerline.llm.tables import read_table, small_side
@@ -24,11 +27,12 @@ from ledgerline.llm.vector_join import similar_vectors
 SHARDS = 24
 SOURCE_WEIGHTS = (5, 2, 1)
 VOCABULARY = "byte_bpe_50k.json"
+WORD_VOCABULARY = "word_bpe_49k.json"
 
 
-def vocabulary_path() -> str:
-    """The vocabulary file in the folder that TOKENIZER_DIR names; every executor must have it there."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary_path(name: str = VOCABULARY) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names; every executor must have it there."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def document_similarity(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,6 +112,35 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select("doc_id", "size", "source_size", "target", "taken")
 
 
+def document_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Cuts, and digests of the rearranged text and of the text rebuilt from it, for learning to fill in a middle."""
+    filled = fill_in_middle(read_table(spark, folder, "documents"))
+    return filled.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
+                         F.sha2(original_text(F.col("form"), F.col("text")), 256).alias("restored_sha256"))
+
+
+def document_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of a document lies in the training sequences."""
+    packed = pack_documents(read_table(spark, folder, "documents"), vocabulary_path(WORD_VOCABULARY))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def repeated_word_runs(docs: DataFrame) -> DataFrame:
+    """Per document the number of periodic runs, the one that repeats most often, and digests of all runs and of what
+    stays of the text."""
+    def repeats_more(run: Column, best: Column) -> Column:
+        return best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+
+    found = collapse_periodic_runs(docs)
+    none = F.lit(None).cast("struct<start: bigint, length: bigint, period: bigint>")
+    best = F.reduce("runs", none, lambda best, run: F.when(repeats_more(run, best), run).otherwise(best))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return (found.withColumn("_best", best)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "_best.start", "_best.length", "_best.period",
+                    F.floor(1000 * F.col("_best.length") / F.col("_best.period")).alias("exponent_milli"),
+                    F.sha2(lines, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256")))
+
+
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` less the rows whose doc_id is in ``ids``, a stored table."""
     return docs.join(small_side(ids), "doc_id", "left_anti")
