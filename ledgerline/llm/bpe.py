@@ -28,7 +28,7 @@ _LETTER = np.zeros(256, bool)
 _LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
 
 
-def _printable_bytes() -> dict[str, int]:
+def printable_bytes() -> dict[str, int]:
     """Vocabulary files write each byte as one printable character: itself where it is one, else the
     next free character from U+0100 on."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -41,7 +41,7 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
     special = {x["content"]: x["id"] for x in content["added_tokens"]}
-    byte = _printable_bytes()
+    byte = printable_bytes()
     ranks = {bytes(byte[c] for c in token): k for token, k in content["model"]["vocab"].items() if token not in special}
     return tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 

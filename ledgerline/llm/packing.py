@@ -10,7 +10,8 @@ into more windows."""
 from __future__ import annotations
 
 import heapq
-import os
+import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,37 +21,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ledgerline.llm.bpe import printable_bytes
 from ledgerline.llm.tables import stored
 from ledgerline.llm.word_arrays import row_slices
 
 CAPACITY = 4096
 END_ID = 2
 GROUP_PIECES = 2048
-CACHED_BYTES = 64 << 20
+CACHED_BYTES = 96 << 20
+_LETTERS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!,.:;?]*)")
+_PRINTABLE = {byte: char for char, byte in printable_bytes().items()}
+
+
+class WordIds:
+    """Token ids of words as little-endian 32-bit integers, each worked out once."""
+
+    def __init__(self, vocabulary: str) -> None:
+        self._tokenizer = Tokenizer.from_file(vocabulary)
+        self._known: dict[bytes, bytes] = {}
+        self._held = 0
+
+    def _encode(self, word: str) -> bytes:
+        plain = _LETTERS.fullmatch(word)
+        if plain:  # nothing to normalise or to split but the marks at the end
+            letters = plain[1].lower().encode().decode("latin-1").translate(_PRINTABLE)
+            ids = [token.id for token in self._tokenizer.model.tokenize(letters)]
+            return array("I", ids).tobytes() + (self[plain[2].encode()] if plain[2] else b"")
+        return array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def __getitem__(self, word: bytes) -> bytes:
+        found = self._known.get(word)
+        if found is None:
+            found = self._encode(word.decode())
+            self._held += len(word) + len(found) + 150
+            if self._held > CACHED_BYTES:
+                self._known, self._held = {}, 0
+            self._known[word] = found
+        return found
+
+    def of_text(self, text: bytes) -> bytes:
+        """The ids of all words of ``text``. Only special tokens, which hold <|, depend on case."""
+        return b"".join(map(self.__getitem__, (text if b"<|" in text else text.lower()).split()))
 
 
 def encode_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """``docs`` (doc_id, text) to pieces of at most ``capacity`` ids: doc_id, doc_tokens, start, length and ids, as
     little-endian 32-bit integers.
 
-    ``vocabulary`` is a file of the tokenizers library that every executor can read, for a model that drops white space
-    and never joins words over it; so each word is encoded once and then taken from a cache. Every document ends with
+    ``vocabulary`` is a file of the tokenizers library that every executor can read, for a byte-level model in lower case that
+    drops white space and never joins words over it; so each word is encoded once and then taken from a cache. Every document ends with
     ``end_id``, which is all that a null, empty or blank text has. Repeated rows give pieces each."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
-        tokenizer, known, held = Tokenizer.from_file(vocabulary), {}, 0
-        end, step = np.array([end_id], "<u4").tobytes(), 4 * capacity
+        words, end, step = WordIds(vocabulary), array("I", [end_id]).tobytes(), 4 * capacity
         for batch in row_slices(batches, "text"):
-            texts = [(text or "").encode().split() for text in batch.column("text").to_pylist()]
-            if held > CACHED_BYTES:
-                known, held = {}, 0
-            new = list(set().union(*texts) - known.keys())
-            for word, found in zip(new, tokenizer.encode_batch([word.decode() for word in new], add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-                held += len(word) + len(known[word]) + 150
             rows = []
-            for doc_id, words in zip(batch.column("doc_id").to_pylist(), texts):
-                ids = b"".join([*map(known.__getitem__, words), end])
+            for doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):
+                ids = words.of_text((text or "").encode()) + end
                 rows += [(doc_id, len(ids) // 4, at // 4, min(step, len(ids) - at) // 4, ids[at : at + step]) for at in range(0, len(ids), step)]
             yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), schema.types)], schema=schema)
 

@@ -76,7 +76,8 @@ def vocabulary():
 def test_pieces_hold_the_ids_of_whole_texts(spark, texts, long_texts, vocabulary):
     # Control characters, white space beyond ASCII, combining marks after a space, and special tokens between words.
     odd = ["a\x1cb\x1d \x85c\xa0d e​f", "x ́y é ́", "It's 'S  i'LL we 'll", "ΟΔΥΣΣΕΥΣ ΣΑΣΣ İ", "\x0b\x0c\r\n\t.\x00 .",
-           "one<|endoftext|>two <|startoftext|> three <|endof text|>", "１２３ ½ ﬁ Å ᾳ", "word\n'\ns it ' s"]
+           "one<|endoftext|>two <|startoftext|> three <|endof text|>", "１２３ ½ ﬁ Å ᾳ", "word\n'\ns it ' s",
+           "Ends, ENDS. ends?! ÀÉÎ, straße; ÿ×÷ l'été: K Å ẞ ǅ", "<|ENDOFTEXT|> <|EndOfText|>x A<|B"]
     every = [*texts, *long_texts, *odd]
     docs = spark.createDataFrame(list(enumerate(every)), "doc_id long, text string").repartition(3)
     found = {}
