@@ -9,7 +9,9 @@ places alone; everywhere else the text on both sides is encoded as one chunk."""
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,8 @@ from ledgerline.llm.word_arrays import SLICE_BYTES, mix, row_slices, text_buffer
 
 # How byte-level vocabularies of this family part a text into words before they merge bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Looking ahead over longer white space would overflow the stack of the splitter.
+_LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 WINDOW = 16
 WORDS_PER_CHUNK = 64
 CACHED_BYTES = 32 << 20
@@ -36,14 +40,36 @@ def printable_bytes() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-def load_encoding(path: str) -> tiktoken.Encoding:
-    """Read a byte-level BPE vocabulary in the JSON format of the tokenizers library."""
+def load_encoding(path: str, words: str = WORDS) -> tiktoken.Encoding:
+    """Read a byte-level BPE vocabulary in the JSON format of the tokenizers library, to split texts by ``words``."""
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
     special = {x["content"]: x["id"] for x in content["added_tokens"]}
     byte = printable_bytes()
     ranks = {bytes(byte[c] for c in token): k for token, k in content["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
+    return tiktoken.Encoding("vocabulary", pat_str=words, mergeable_ranks=ranks, special_tokens=special)
+
+
+class TextEncoder:
+    """Token ids of a text of any kind as little-endian 32-bit integers."""
+
+    def __init__(self, vocabulary: str) -> None:
+        self._vocabulary, self._words = vocabulary, load_encoding(vocabulary)
+
+    @cached_property
+    def _space(self) -> tiktoken.Encoding:
+        return load_encoding(self._vocabulary, r"\s+")
+
+    def __call__(self, text: str) -> bytes:
+        ids, start = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            # The last character goes with the word that follows, if one does.
+            at_end = run.end() == len(text) or text.startswith(tuple(self._words.special_tokens_set), run.end())
+            end = run.end() if at_end else run.end() - 1
+            ids += [self._words.encode_to_numpy(text[start : run.start()], allowed_special="all"), self._space.encode_to_numpy(text[run.start() : end])]
+            start = end
+        ids.append(self._words.encode_to_numpy(text[start:], allowed_special="all"))
+        return b"".join(part.astype("<u4").tobytes() for part in ids)
 
 
 def chunk_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -67,7 +93,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     ``vocabulary`` is a path that every executor can read. Strings of special tokens become those tokens.
     Null and empty texts have no ids. Every row gives one row, repeated rows included."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, known, held = load_encoding(vocabulary), {}, 0
+        encoded, known, held = TextEncoder(vocabulary), {}, 0
         for batch in row_slices(batches, "text"):
             data, offsets = text_buffer(batch.column("text"))
             data, offsets = data[offsets[0] : offsets[-1]], offsets - offsets[0]
@@ -77,7 +103,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
                 chunk = data[a:b].tobytes()
                 found = known.get(chunk)
                 if found is None:
-                    found = encoding.encode_to_numpy(chunk.decode(), allowed_special="all").astype("<u4").tobytes()
+                    found = encoded(chunk.decode())
                     held += len(chunk) + len(found)
                     if held > CACHED_BYTES:
                         known, held = {}, 0

@@ -22,6 +22,17 @@ def test_tokens_equal_those_of_the_whole_text(docs, no_docs, texts):
     assert encode_documents(no_docs, VOCABULARY).count() == 0
 
 
+def test_long_white_space_has_the_tokens_of_the_library(spark):
+    rng = random.Random(4)
+    mixed = "".join(rng.choices(" \n\t\r\u00a0\u2003", k=300_000))
+    texts = ["a" + " " * 5_000_000 + "b", "\n" * 5_000_000, f"{mixed}word {mixed}<|endoftext|>{mixed}", f"x{mixed}\x1c{mixed}1", " " * 9_999 + "a" + " " * 10_000 + "b"]
+    whole = tokenizers.Tokenizer.from_file(VOCABULARY)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in encode_documents(docs, VOCABULARY).collect():
+        ids = np.array(whole.encode(texts[r.doc_id], add_special_tokens=False).ids)
+        assert np.array_equal(np.frombuffer(r.ids, "<u4"), ids), r.doc_id
+
+
 def test_languages_of_whole_and_mixed_texts(spark, docs, no_docs):
     rng = random.Random(1)
     # Invented vocabularies that stand for three languages, one of them in another script.
