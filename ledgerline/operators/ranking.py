@@ -74,6 +74,28 @@ def with_global_position(df: DataFrame, order: Sequence[Column], position_col: s
     return numbered.drop("_rid", "_part", "_before", "_total")
 
 
+def value_distribution(df: DataFrame, value: str) -> DataFrame:
+    """The distinct values of a decimal column with ``rows`` that hold each, and ``rows_before`` and ``sum_before`` of smaller
+    values. NULL is no value.
+
+    Rows with equal values count as one from the first map-side sum on, so whatever needs only values in order, and not who
+    holds them, ranks no entities. The values are dealt by ranges; the totals of the ranges, one row each, give what lies
+    before a range."""
+    counts = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("rows"))
+    ranged = reliable_checkpoint(counts.repartitionByRange(shuffle_partitions(df.sparkSession), value).withColumn("_part", F.spark_partition_id()))
+    held = F.sum(F.col(value) * F.col("rows"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_part").agg(F.sum("rows").alias("_n"), held.alias("_sum"))
+               .select("_part", F.sum("_n").over(earlier).alias("_n"), F.sum("_sum").over(earlier).alias("_sum")))
+    within = Window.partitionBy("_part").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+
+    def before(local: Column, offset: str) -> Column:
+        return F.coalesce(local, F.lit(0)) + F.coalesce(offset, F.lit(0))
+
+    return (ranged.withColumns({"_rows": F.sum("rows").over(within), "_held": held.over(within)}).join(F.broadcast(offsets), "_part")
+            .select(value, "rows", before(F.col("_rows"), "_n").alias("rows_before"), before(F.col("_held"), "_sum").alias("sum_before")))
+
+
 def quartile_of_position(position: Column, n: Column) -> Column:
     """Equal-width quartile of a position: max(1, ceil(4(p-1)/(n-1))), and 1 when n = 1."""
     p1 = position - 1

@@ -9,10 +9,11 @@ as a vectorised pandas UDF to those small statistics rows.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
@@ -102,72 +103,117 @@ def _dbl(c: Column | str) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast("double")
 
 
-def ols_from_sums(n: Column, sxx: Column, syy: Column, sxy: Column, mean_x: Column, mean_y: Column) -> list[Column]:
-    """OLS of y on x with intercept from centred sums: slope, intercept, r, r2, stderr, t, df, p."""
-    slope = F.try_divide(sxy, sxx)
+def settled(value: Column, tiny: float) -> Column:
+    """``value``, or 0 if rounding alone may have left it: if its size is below ``tiny``."""
+    return F.when(F.abs(value) < tiny, 0.0).otherwise(value) if tiny else value
+
+
+def _with_grand_means(groups: DataFrame, by: Sequence[str], **means: str) -> DataFrame:
+    """``groups``, a table of groups with n rows each, with the means over all rows that are equal in ``by``: each new
+    column holds that of the column it names."""
+    if not by:
+        grand = groups.agg(*(F.try_divide(F.sum(F.col("n") * F.col(mean)), F.sum("n")).alias(name) for name, mean in means.items()))
+        return with_scalars(groups, grand)
+    same = Window.partitionBy(*by)  # over one row per group
+    return groups.withColumns({name: F.try_divide(F.sum(F.col("n") * F.col(mean)).over(same), F.sum("n").over(same)) for name, mean in means.items()})
+
+
+def pair_moments(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
+    """Per value of ``by``: rows without a NULL in ``x`` or ``y``, means, and centred sums of squares and products.
+
+    This is the only step that reads the rows. Coarser groups follow from these with ``merged_moments``."""
+    pair = _dbl(y), _dbl(x)
+    return df.groupBy(*by).agg(
+        F.regr_count(*pair).alias("n"), F.regr_avgx(*pair).alias("mean_x"), F.regr_avgy(*pair).alias("mean_y"),
+        F.regr_sxx(*pair).alias("sxx"), F.regr_syy(*pair).alias("syy"), F.regr_sxy(*pair).alias("sxy"))
+
+
+def merged_moments(moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Moments of the coarser groups ``by``: what lies within the finer ones, and what lies between their means."""
+    n, mean_x, mean_y = F.col("n"), F.col("mean_x"), F.col("mean_y")
+    groups = _with_grand_means(moments, by, _x="mean_x", _y="mean_y")
+    dx, dy = mean_x - F.col("_x"), mean_y - F.col("_y")
+    return groups.groupBy(*by).agg(
+        F.sum(n).alias("n"), F.max("_x").alias("mean_x"), F.max("_y").alias("mean_y"), F.sum(F.col("sxx") + n * dx * dx).alias("sxx"),
+        F.sum(F.col("syy") + n * dy * dy).alias("syy"), F.sum(F.col("sxy") + n * dx * dy).alias("sxy"))
+
+
+def within_moments(moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Moments of the groups ``by`` after each finer group's means are taken off its rows."""
+    return moments.groupBy(*by).agg(F.sum("n").alias("n"), F.lit(0.0).alias("mean_x"), F.lit(0.0).alias("mean_y"),
+                                    *(F.sum(name).alias(name) for name in ("sxx", "syy", "sxy")))
+
+
+def regression(moments: DataFrame, by: Sequence[str] = (), tiny: float = 0.0) -> DataFrame:
+    """Least squares of y on x with intercept, a row for each row of ``moments``: ``by``, n, slope, intercept, r, r2,
+    stderr, t, df and p_value. Sums and slopes below ``tiny`` count as 0; what would divide by 0 is NULL."""
+    n = F.col("n")
+    sxx, syy, sxy = settled(F.col("sxx"), tiny), settled(F.col("syy"), tiny), F.col("sxy")
+    slope = settled(F.try_divide(sxy, sxx), tiny)
     r = F.try_divide(sxy, F.sqrt(sxx * syy))
-    r2 = r * r
     df = n - 2
-    stderr = F.when(df > 0, F.sqrt(F.try_divide((F.lit(1.0) - r2) * syy, sxx) / df))
+    stderr = F.when(df > 0, F.sqrt(F.try_divide(settled((F.lit(1.0) - r * r) * syy, tiny), sxx) / df))
     t = F.try_divide(slope, stderr)
-    return [
-        n.cast("bigint").alias("n"), slope.alias("slope"), (mean_y - slope * mean_x).alias("intercept"),
-        r.alias("r"), r2.alias("r2"), stderr.alias("stderr"), t.alias("t"), df.cast("bigint").alias("df"),
-        t_p_value_udf(t, df.cast("double")).alias("p_value"),
-    ]
+    return moments.select(
+        *by, n.cast("bigint").alias("n"), slope.alias("slope"), (F.col("mean_y") - slope * F.col("mean_x")).alias("intercept"),
+        r.alias("r"), (r * r).alias("r2"), stderr.alias("stderr"), t.alias("t"), df.cast("bigint").alias("df"),
+        t_p_value_udf(t, df.cast("double")).alias("p_value"))
 
 
-def linregress(df: DataFrame, x: str, y: str) -> DataFrame:
-    """One-row OLS fit of ``y`` on ``x`` (rows with a NULL in either are ignored)."""
-    sums = df.agg(
-        F.regr_count(_dbl(y), _dbl(x)).alias("n"), F.regr_sxx(_dbl(y), _dbl(x)).alias("sxx"),
-        F.regr_syy(_dbl(y), _dbl(x)).alias("syy"), F.regr_sxy(_dbl(y), _dbl(x)).alias("sxy"),
-        F.regr_avgx(_dbl(y), _dbl(x)).alias("mx"), F.regr_avgy(_dbl(y), _dbl(x)).alias("my"))
-    return sums.select(*ols_from_sums(F.col("n"), F.col("sxx"), F.col("syy"), F.col("sxy"), F.col("mx"), F.col("my")))
+def linregress(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
+    """OLS fit of ``y`` on ``x`` per value of ``by``, or one over all rows (those with a NULL in either are ignored)."""
+    return regression(pair_moments(df, x, y, by), by)
 
 
-def fixed_effects_regress(df: DataFrame, x: str, y: str, group: str) -> DataFrame:
-    """Within-group OLS: x and y demeaned by ``group``, then regressed with an intercept.
+def fixed_effects_regress(df: DataFrame, x: str, y: str, group: str, by: Sequence[str] = ()) -> DataFrame:
+    """Within-group OLS: x and y demeaned by ``group``, then regressed with an intercept, per value of ``by``.
 
     Demeaning needs no window: the centred sums of the demeaned data are the sums of the
     per-group centred sums, so one grouped aggregation plus one global sum suffices. The
     intercept of demeaned data is exactly 0. Degrees of freedom stay n - 2 (no correction for the
     absorbed group means).
     """
-    per_group = df.groupBy(group).agg(
-        F.regr_count(_dbl(y), _dbl(x)).alias("n"), F.regr_sxx(_dbl(y), _dbl(x)).alias("sxx"),
-        F.regr_syy(_dbl(y), _dbl(x)).alias("syy"), F.regr_sxy(_dbl(y), _dbl(x)).alias("sxy"))
-    sums = per_group.agg(F.sum("n").alias("n"), F.sum("sxx").alias("sxx"), F.sum("syy").alias("syy"),
-                         F.sum("sxy").alias("sxy"))
-    zero = F.lit(0.0)
-    return sums.select(*ols_from_sums(F.col("n"), F.col("sxx"), F.col("syy"), F.col("sxy"), zero, zero))
+    return regression(within_moments(pair_moments(df, x, y, [*by, group]), by), by)
 
 
-def group_moments(df: DataFrame, value: str, group: str) -> DataFrame:
-    """Per group: n, mean and centred sum of squares (n * population variance)."""
+def group_moments(df: DataFrame, value: str, group: str, by: Sequence[str] = ()) -> DataFrame:
+    """Per value of ``by`` and group: n, mean and centred sum of squares (n * population variance)."""
     v = _dbl(value)
     return (df.filter(F.col(value).isNotNull() & F.col(group).isNotNull())
-            .groupBy(group)
+            .groupBy(*by, group)
             .agg(F.count(v).alias("n"), F.avg(v).alias("mean"), (F.var_pop(v) * F.count(v)).alias("ss")))
 
 
-def anova_from_moments(moments: DataFrame) -> DataFrame:
-    """One-way ANOVA over groups of more than one value: f_statistic, p_value, n_groups (k), N."""
-    test = moments.filter(F.col("n") > 1)
-    totals = test.agg(F.count("*").alias("k"), F.sum("n").alias("N"),
-                      (F.sum(F.col("mean") * F.col("n")) / F.sum("n")).alias("grand"),
-                      F.sum("ss").alias("ssw"))
-    grand = totals.select("grand").scalar()
-    ssb = test.agg(F.sum(F.col("n") * (F.col("mean") - grand) ** 2).alias("ssb"))
-    joined = with_scalars(totals, ssb)
+def anova_from_moments(moments: DataFrame, by: Sequence[str] = (), tiny: float = 0.0) -> DataFrame:
+    """One-way ANOVA over groups of more than one value, per value of ``by``: f_statistic, p_value, n_groups (k), N.
+
+    With ``by``, a value that has no such group has no row. Sums of squares below ``tiny`` count as 0."""
+    test = _with_grand_means(moments.filter(F.col("n") > 1), by, _grand="mean")
+    sums = test.groupBy(*by).agg(F.count("*").alias("k"), F.sum("n").alias("N"), F.sum("ss").alias("ssw"),
+                                 F.sum(F.col("n") * (F.col("mean") - F.col("_grand")) ** 2).alias("ssb"))
     k, n = F.col("k"), F.col("N")
-    f_stat = F.when((k > 1) & (n > k), F.try_divide(F.col("ssb") / (k - 1), F.col("ssw") / (n - k)))
-    return joined.select(
-        f_stat.alias("f_statistic"),
+    f_stat = F.when((k > 1) & (n > k), F.try_divide(settled(F.col("ssb"), tiny) / (k - 1), settled(F.col("ssw"), tiny) / (n - k)))
+    return sums.select(
+        *by, f_stat.alias("f_statistic"),
         f_p_value_udf(f_stat, (k - 1).cast("double"), (n - k).cast("double")).alias("p_value"),
         k.cast("int").alias("n_groups"), n.cast("bigint").alias("n_total"))
 
 
+def welch_test(moments: DataFrame, first: str, by: Sequence[str] = (), tiny: float = 0.0) -> DataFrame:
+    """Welch's test between the rows where the boolean column ``first`` holds and the rest, per value of ``by``: gap (of the
+    means, first less rest), t_statistic, df and p_value.
+
+    ``moments`` has n, mean and ss per value of ``by`` and ``first``. A side without rows leaves every figure NULL."""
+    def side(rows: Column) -> tuple[Column, Column, Column]:
+        return tuple(F.max(F.when(rows, F.col(name))) for name in ("n", "mean", "ss"))
+
+    (n1, m1, s1), (n2, m2, s2) = side(F.col(first)), side(~F.col(first))
+    sides = moments.groupBy(*by).agg(n1.alias("n1"), n2.alias("n2"), settled(m1 - m2, tiny).alias("gap"),
+                                     settled(s1, tiny).alias("s1"), settled(s2, tiny).alias("s2"))
+    n1, n2 = (F.when(F.col(n) > 1, F.col(n)) for n in ("n1", "n2"))
+    return sides.select(*by, "gap", *welch_from_moments(n1, F.col("gap"), F.col("s1") / (n1 - 1), n2, F.lit(0.0), F.col("s2") / (n2 - 1)))
+
+
 def welch_from_moments(n1: Column, m1: Column, v1: Column, n2: Column, m2: Column, v2: Column) -> list[Column]:
     """Welch's unequal-variance t-test of group 1 minus group 2: t, df, two-sided p."""
     a, b = v1 / n1, v2 / n2
@@ -176,18 +222,19 @@ def welch_from_moments(n1: Column, m1: Column, v1: Column, n2: Column, m2: Colum
     return [t.alias("t_statistic"), df.alias("df"), t_p_value_udf(t, df).alias("p_value")]
 
 
-def gini_from_positions(positioned: DataFrame, value: str, position: str) -> DataFrame:
-    """Gini = 2*sum(i*x_i)/(n*sum x) - (n+1)/n over ascending positions i (ties give the same
-    sum in any order)."""
-    x = F.col(value)
-    sums = positioned.agg(F.count("*").alias("n"), F.sum(x).alias("total"),
-                          F.sum(x * F.col(position)).alias("weighted"))
+def gini_of_values(values: DataFrame, value: str) -> DataFrame:
+    """Gini = 2*sum(i*x_i)/(n*sum x) - (n+1)/n over ascending places i, from a table of distinct values with ``rows`` each and
+    ``rows_before`` of smaller ones: the places of equal values add up to rows * (rows_before + (rows + 1) / 2)."""
+    rows, x = F.col("rows").cast("decimal(20,0)"), F.col(value)
+    twice_places = rows * (2 * F.col("rows_before") + F.col("rows") + 1).cast("decimal(20,0)")
+    sums = values.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("n"), F.sum(x * rows).alias("total"), F.sum(x.cast("double") * twice_places.cast("double")).alias("weighted"))
     n = F.col("n").cast("double")
-    gini = F.try_divide(2.0 * F.col("weighted").cast("double"), n * F.col("total").cast("double")) - (n + 1) / n
+    gini = F.try_divide(F.col("weighted"), n * F.col("total").cast("double")) - F.try_divide(n + 1, n)
     return sums.select(F.col("n"), F.col("total"), gini.alias("gini"))
 
 
 __all__ = [
-    "anova_from_moments", "f_upper_p_value", "fixed_effects_regress", "gini_from_positions", "group_moments",
-    "linregress", "ols_from_sums", "beta_lower_tail", "t_two_sided_p_value", "welch_from_moments",
+    "anova_from_moments", "beta_lower_tail", "f_upper_p_value", "fixed_effects_regress", "gini_of_values", "group_moments",
+    "linregress", "merged_moments", "pair_moments", "regression", "t_two_sided_p_value", "welch_from_moments", "welch_test",
+    "within_moments",
 ]

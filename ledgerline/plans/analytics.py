@@ -46,17 +46,21 @@ class Analytics:
     def rfm_segment_summary(self) -> DataFrame:
         return rfm.rfm_segment_summary(self.rfm_segments)
 
+    @cached_property
+    def customer_spend(self) -> DataFrame:
+        return rfm.customer_spend(self.rfm_base)
+
     @cached_property
     def revenue_top_share(self) -> DataFrame:
-        return rfm.revenue_top_share(self.rfm_positions)
+        return rfm.revenue_top_share(self.customer_spend)
 
     @cached_property
     def revenue_gini(self) -> DataFrame:
-        return rfm.revenue_gini(self.rfm_positions)
+        return rfm.revenue_gini(self.customer_spend)
 
     @cached_property
     def lorenz_curve(self) -> DataFrame:
-        return rfm.lorenz_curve(self.rfm_positions)
+        return rfm.lorenz_curve(self.customer_spend)
 
     @cached_property
     def customer_revenue_pareto(self) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import fractional_days, parse_mixed_ts
-from ledgerline.operators.stats import f_p_value_udf, fixed_effects_regress, linregress, t_p_value_udf, welch_from_moments
+from ledgerline.operators.ranking import reliable_checkpoint
+from ledgerline.operators.stats import (anova_from_moments, fixed_effects_regress, linregress, merged_moments, pair_moments, regression,
+                                        welch_from_moments, welch_test, within_moments)
 from ledgerline.plans.measures import review_totals_per_order
 
 SCATTER_POINTS = 1000
@@ -65,7 +67,7 @@ def state_means(dataset: DataFrame) -> DataFrame:
 
 def delay_demeaned_orders(dataset: DataFrame) -> DataFrame:
     """Each row's delay and score minus its state's means."""
-    means = state_means(dataset)
+    means = F.broadcast(state_means(dataset))  # one row per state
     return dataset.join(means, "customer_state").select(
         "review_id", "customer_state",
         (F.col("delivery_delay_days") - F.col("mean_delay")).alias("delay_demeaned"),
@@ -146,56 +148,25 @@ def delay_effect_by_category(dataset: DataFrame) -> DataFrame:
     """Per dominant category: does late delivery lower the score, and how much of that is the customer's state?
 
     Gives the slope of score on delay, pooled and within states, the gap between late and other rows with
-    Welch's test, and an analysis of variance across states (of states with more than one row). All of it
-    follows from the moments of each category and state, so the rows are aggregated once. Amounts below 1e-9
+    Welch's test, and an analysis of variance across states (of states with more than one row). The rows are
+    aggregated once, by category, state and lateness; all figures follow from that small table. Amounts below 1e-9
     count as 0; a figure without enough rows or variation is NULL. Rows without a category are left out."""
-    c, name, score = F.col, "product_category_name", F.col("review_score")
-    x, y, late = c("delivery_delay_days"), score.cast("double"), c("delivery_delay_days") > 0
-
-    def side(mark: str, rows: Column) -> list[Column]:
-        own = F.when(rows, score.cast("decimal(10,0)"))
-        return [F.count_if(rows).alias(f"n_{mark}"), F.sum(own).alias(f"sum_{mark}"), F.sum(own * own).alias(f"squares_{mark}")]
-
-    def settled(value: Column) -> Column:
-        return F.when(F.abs(value) < 1e-9, 0.0).otherwise(value)
-
-    cells = dataset.filter(c(name).isNotNull()).groupBy(name, "customer_state").agg(
-        F.count(F.lit(1)).alias("n"), F.avg(x).alias("mx"), F.avg(y).alias("my"), F.regr_sxx(y, x).alias("sxx"),
-        F.regr_syy(y, x).alias("syy"), F.regr_sxy(y, x).alias("sxy"), *side("late", late), *side("rest", ~late))
-    category = Window.partitionBy(name)  # over one row per category and state
-    tested = F.when(c("n") > 1, c("n"))
-
-    def off_mean(mean: str, n: Column) -> Column:
-        return c(mean) - F.try_divide(F.sum(c(mean) * n).over(category), F.sum(n).over(category))
-
-    per = (cells.withColumns({"dx": off_mean("mx", c("n")), "dy": off_mean("my", c("n")), "dt": off_mean("my", tested)})
-           .groupBy(name).agg(
-        F.sum("n").alias("n"), *(F.sum(k).alias(k) for k in ("sxx", "syy", "sxy")),
-        F.sum(c("sxx") + c("n") * c("dx") * c("dx")).alias("all_sxx"), F.sum(c("sxy") + c("n") * c("dx") * c("dy")).alias("all_sxy"),
-        F.count(tested).alias("k"), F.sum(tested).alias("n_tested"), F.sum(tested * c("dt") * c("dt")).alias("between"),
-        F.sum(F.when(c("n") > 1, c("syy"))).alias("within"),
-        *(F.sum(f"{k}_{mark}").alias(f"{k}_{mark}") for mark in ("late", "rest") for k in ("n", "sum", "squares"))))
-
-    pooled = settled(F.try_divide(c("all_sxy"), settled(c("all_sxx"))))
-    fixed = settled(F.try_divide(c("sxy"), settled(c("sxx"))))
-    left_over = settled(c("syy") - F.try_divide(c("sxy") * c("sxy"), settled(c("sxx"))))
-    df = F.when(c("n") > 2, c("n") - 2).cast("double")
-    t = F.try_divide(fixed, F.sqrt(F.try_divide(left_over / df, settled(c("sxx")))))
-
-    def moments(mark: str) -> tuple[Column, Column, Column]:
-        n, total = c(f"n_{mark}"), c(f"sum_{mark}").cast("decimal(19,0)")
-        spread = (n * c(f"squares_{mark}").cast("decimal(19,0)") - total * total).cast("double")
-        return F.when(n > 1, n), F.try_divide(total.cast("double"), n.cast("double")), F.try_divide(spread, n.cast("double") * (n - 1))
-
-    (n1, m1, v1), (n2, m2, v2) = moments("late"), moments("rest")
-    gap = settled(m1 - m2)
-    d1, d2 = F.when(c("k") > 1, c("k") - 1).cast("double"), F.when(c("n_tested") > c("k"), c("n_tested") - c("k")).cast("double")
-    f = F.try_divide(settled(c("between")) / d1, settled(c("within")) / d2)
-    return per.select(
-        name, c("n").cast("bigint").alias("n"), pooled.alias("pooled_slope"), fixed.alias("state_slope"),
-        t_p_value_udf(t, df).alias("state_p_value"), F.try_divide(100.0 * (pooled - fixed), fixed).alias("confound_pct"),
-        gap.alias("late_gap"), welch_from_moments(n1, gap, v1, n2, F.lit(0.0), v2)[2].alias("late_p_value"),
-        f.alias("state_f"), f_p_value_udf(f, d1, d2).alias("state_f_p_value")).orderBy(name)
+    name, state, late, tiny = "product_category_name", "customer_state", "_late", 1e-9
+    rows = dataset.filter(F.col(name).isNotNull()).withColumn(late, F.col("delivery_delay_days") > 0)
+    cells = reliable_checkpoint(pair_moments(rows, "delivery_delay_days", "review_score", [name, state, late]))
+    states = merged_moments(cells, [name, state])
+
+    def scores(moments: DataFrame) -> DataFrame:
+        return moments.withColumnsRenamed({"mean_y": "mean", "syy": "ss"})
+
+    pooled = regression(merged_moments(states, [name]), [name], tiny).select(name, "n", F.col("slope").alias("pooled_slope"))
+    fixed = regression(within_moments(states, [name]), [name], tiny).select(name, F.col("slope").alias("state_slope"), F.col("p_value").alias("state_p_value"))
+    gap = welch_test(scores(merged_moments(cells, [name, late])), late, [name], tiny).select(name, F.col("gap").alias("late_gap"), F.col("p_value").alias("late_p_value"))
+    across = anova_from_moments(scores(states), [name], tiny).select(name, F.col("f_statistic").alias("state_f"), F.col("p_value").alias("state_f_p_value"))
+    confound = F.try_divide(100.0 * (F.col("pooled_slope") - F.col("state_slope")), F.col("state_slope"))
+    return (pooled.join(fixed, name).join(gap, name).join(across, name, "left")
+            .select(name, "n", "pooled_slope", "state_slope", "state_p_value", confound.alias("confound_pct"), "late_gap", "late_p_value",
+                    "state_f", "state_f_p_value").orderBy(name))
 
 
 def seller_delivery_performance(fact_orders: DataFrame, fact_order_items: DataFrame, fact_reviews: DataFrame,

@@ -2,7 +2,8 @@
 
 Customer-level tables are ordered three ways (recency, frequency, spend). Each order is a
 distributed global ranking (:mod:`ledgerline.operators.ranking`), never a single-partition
-window; the scores, top shares, Gini and Lorenz points follow from the positions.
+window; the scores follow from the positions. Top shares, Gini and Lorenz points need no customers, only
+the distinct amounts that they spent.
 """
 
 from __future__ import annotations
@@ -11,10 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.cleaning import exact_mean
-from ledgerline.operators.ranking import (ntile_of_position, quartile_of_position, reliable_checkpoint,
+from ledgerline.operators.ranking import (ntile_of_position, quartile_of_position, reliable_checkpoint, value_distribution,
                                           with_global_position)
 from ledgerline.operators.scalars import with_scalars
-from ledgerline.operators.stats import gini_from_positions
+from ledgerline.operators.stats import gini_of_values
 
 AT_RISK_DAYS = 180
 TOP_FRACTIONS = ("0.10", "0.20")
@@ -45,17 +46,18 @@ def rfm_base(fact_orders: DataFrame) -> DataFrame:
         "monetary", F.datediff(snapshot, F.col("last_order_date")).cast("int").alias("recency_days"))
 
 
-def rfm_positions(base: DataFrame) -> DataFrame:
-    """rfm_base plus the three global positions (``r_pos``, ``f_pos``, ``m_pos``) and ``n``.
+def rfm_positions(base: DataFrame, orders: str = "rfm") -> DataFrame:
+    """rfm_base plus the global positions named in ``orders`` (``r_pos``, ``f_pos``, ``m_pos``) and ``n``.
 
     r: recency descending; f: frequency ascending; m: spend ascending; ties by person id
-    ascending. The base is checkpointed once so the three range passes do not recompute it.
+    ascending. The base is checkpointed once so the range passes do not recompute it.
     """
-    pinned = reliable_checkpoint(base)
-    cid = F.col("customer_unique_id").asc()
-    r = with_global_position(pinned, [F.col("recency_days").desc(), cid], "r_pos", total_col="n")
-    f = with_global_position(r, [F.col("frequency").asc(), cid], "f_pos")
-    return with_global_position(f, [F.col("monetary").asc(), cid], "m_pos")
+    keys = {"r": F.col("recency_days").desc(), "f": F.col("frequency").asc(), "m": F.col("monetary").asc()}
+    positions, total = reliable_checkpoint(base), "n"
+    for name in orders:
+        positions = with_global_position(positions, [keys[name], F.col("customer_unique_id").asc()], f"{name}_pos", total_col=total)
+        total = None
+    return positions
 
 
 def _scores(positions: DataFrame, to_score) -> DataFrame:
@@ -112,18 +114,24 @@ def rfm_segment_summary(segments: DataFrame) -> DataFrame:
     ).orderBy(F.desc("total_revenue"), "segment")
 
 
-def revenue_top_share(positions: DataFrame) -> DataFrame:
+def customer_spend(base: DataFrame) -> DataFrame:
+    """The distinct amounts that customers spent, with how many spent each and what lies below."""
+    return value_distribution(base.select("monetary"), "monetary")
+
+
+def revenue_top_share(spend: DataFrame) -> DataFrame:
     """Share of spend held by the top 10 % / 20 % of customers: k = max(1, round-half-even(n*p)).
 
-    Uses the ascending spend positions: the k largest values sit at positions above n - k. All
-    fractions are summed in one aggregation pass (a conditional sum per fraction).
-    """
+    Of the customers with an amount, those count that are among the k last of all n in ascending order."""
     def k_of(n: F.Column, frac: str) -> F.Column:
         return F.greatest(F.lit(1), F.bround(n.cast("decimal(20,0)") * F.lit(frac).cast("decimal(4,2)"), 0)).cast("bigint")
 
-    sums = positions.agg(
-        F.count(F.lit(1)).alias("n"), F.sum("monetary").alias("total"),
-        *[F.sum(F.when(F.col("m_pos") > F.col("n") - k_of(F.col("n"), frac), F.col("monetary"))).alias(f"_top{i}")
+    up_to = F.col("rows_before") + F.col("rows")
+    n = spend.agg(F.coalesce(F.sum("rows"), F.lit(0))).scalar()
+    placed = spend.withColumn("n", n)
+    sums = placed.agg(
+        F.coalesce(F.max("n"), F.lit(0)).alias("n"), F.sum(F.col("monetary") * F.col("rows")).alias("total"),
+        *[F.sum(F.col("monetary") * F.greatest(F.lit(0), F.least(F.col("rows"), up_to - F.col("n") + k_of(F.col("n"), frac)))).alias(f"_top{i}")
           for i, frac in enumerate(TOP_FRACTIONS)])
     rows = F.array(*[F.struct(F.lit(frac).cast("decimal(4,2)").cast("double").alias("top_fraction"),
                               k_of(F.col("n"), frac).alias("k"), F.col(f"_top{i}").alias("top_sum"))
@@ -135,32 +143,26 @@ def revenue_top_share(positions: DataFrame) -> DataFrame:
             .orderBy("top_fraction"))
 
 
-def revenue_gini(positions: DataFrame) -> DataFrame:
-    """Gini coefficient of customer spend over ascending positions."""
-    g = gini_from_positions(positions, "monetary", "m_pos")
+def revenue_gini(spend: DataFrame) -> DataFrame:
+    """Gini coefficient of customer spend."""
+    g = gini_of_values(spend, "monetary")
     return g.select(F.col("n").cast("bigint").alias("n_customers"),
                     F.col("total").cast("decimal(18,2)").alias("total_revenue"), "gini")
 
 
-def lorenz_curve(positions: DataFrame) -> DataFrame:
-    """About a hundred Lorenz points: every ``step``-th position of the ascending spend order.
+def lorenz_curve(spend: DataFrame) -> DataFrame:
+    """About a hundred Lorenz points: every ``step``-th customer in ascending order of spend.
 
-    Positions are grouped into the runs that end at each sampled position, so only one row per
-    point (at most ~200) reaches the cumulative window.
-    """
-    total = positions.agg(F.sum("monetary")).scalar()
-    step = F.greatest(F.lit(1), F.floor(F.col("n") / LORENZ_POINTS))
-    grouped = (positions.select("m_pos", "monetary", "n", step.alias("step"))
-               .withColumn("point_no", F.ceil((F.col("m_pos") - 1) / F.col("step")))
-               .groupBy("point_no", "n", "step").agg(F.sum("monetary").alias("run"))
-               .withColumn("total", total))
-    cumulative = F.sum("run").over(Window.orderBy("point_no").rowsBetween(Window.unboundedPreceding, 0))
-    points = grouped.withColumn("cum", cumulative).withColumn("i", F.col("point_no") * F.col("step") + 1)
-    return (points.filter(F.col("i") <= F.col("n"))
-            .select(F.col("point_no").cast("int").alias("point_no"),
-                    (F.col("i") / F.col("n")).cast("double").alias("x"),
-                    F.try_divide(F.col("cum").cast("double"), F.col("total").cast("double")).alias("y"))
-            .orderBy("point_no"))
+    An amount gives the points that fall on its customers, so at most some two hundred rows arise."""
+    whole = spend.agg(F.sum("rows").alias("n"), F.sum(F.col("monetary") * F.col("rows")).alias("total"))
+    placed = with_scalars(spend, whole).withColumn("step", F.greatest(F.lit(1), F.floor(F.col("n") / LORENZ_POINTS)))
+    first, last = F.ceil(F.col("rows_before") / F.col("step")), F.floor((F.col("rows_before") + F.col("rows") - 1) / F.col("step"))
+    points = (placed.withColumns({"_first": first, "_last": last}).where("_first <= _last")
+              .withColumn("point_no", F.explode(F.sequence("_first", "_last")))
+              .withColumn("i", F.col("point_no") * F.col("step") + 1))
+    reached = F.col("sum_before") + F.col("monetary") * (F.col("i") - F.col("rows_before"))
+    return points.select(F.col("point_no").cast("int").alias("point_no"), (F.col("i") / F.col("n")).cast("double").alias("x"),
+                         F.try_divide(reached.cast("double"), F.col("total").cast("double")).alias("y")).orderBy("point_no")
 
 
 def customer_revenue_pareto(base: DataFrame, top: int = 20) -> DataFrame:
@@ -258,8 +260,9 @@ def rfm_segment_migration(fact_orders: DataFrame, days: int = AT_RISK_DAYS) -> D
     cut_off = F.date_sub(delivered.agg(F.max("order_purchase_date")).scalar(), days)
 
     def segments(orders: DataFrame, name: str) -> DataFrame:
-        scores = rfm_scores(rfm_positions(rfm_base(orders)))
-        return scores.select("customer_unique_id", segment_of(F.col("r_score"), F.col("f_score")).alias(name))
+        positions = rfm_positions(rfm_base(orders), "rf")  # spend takes no part in the segments
+        score = [quartile_of_position(F.col(position), F.col("n")) for position in ("r_pos", "f_pos")]
+        return positions.select("customer_unique_id", segment_of(*score).alias(name))
 
     since = (delivered.filter(F.col("order_purchase_date") > cut_off)
              .groupBy("customer_unique_id").agg(F.sum("order_value").alias("_since")))
