@@ -1,7 +1,9 @@
 """Runnable jobs: one function per query, each taking ``(spark, raw_dir)``.
 
 ``raw_dir`` is the folder holding the eight raw tables (``raw_orders`` ...). Every job builds the
-star schema lazily from that extract and returns a DataFrame; nothing is collected here. Jobs that
+star schema lazily from that extract and returns a DataFrame; nothing is collected here. To clean once
+and analyse many times, write the star with ``star_schema_load`` and pass its folder as ``star_dir``: every
+analysis then reads the stored tables, and ``raw_dir`` may be None. Jobs that
 write (the star-schema load, the analytics run) put their output under ``out_dir``, or in a fresh
 folder under the session's checkpoint directory when none is given.
 """
@@ -10,15 +12,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import delivery, quality, reports, trends
+from ledgerline.plans import delivery, quality, reports, reviews, trends
 from ledgerline.plans.analytics import Analytics
-from ledgerline.plans.star import PinnedStar, Star, order_line_totals
+from ledgerline.plans.star import PinnedStar, Star, default_output_dir, order_line_totals
 from ledgerline.plans.star import star_schema_load as _star_schema_load
+from ledgerline.sources.star import StarFiles
 
 
-def analytics(spark: SparkSession, raw_dir: str) -> Analytics:
-    """All analyses over the star schema of one raw extract."""
-    return Analytics(Star.from_raw(spark, raw_dir))
+def analytics(spark: SparkSession, raw_dir: str | None, star_dir: str | None = None) -> Analytics:
+    """All analyses over a stored star schema, or else over that of a raw extract."""
+    return Analytics(StarFiles(spark, star_dir) if star_dir else Star.from_raw(spark, raw_dir))
 
 
 # -- cleaning ----------------------------------------------------------------------------------
@@ -77,30 +80,36 @@ def invalid_item_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 # -- reports -----------------------------------------------------------------------------------
-def pinned_analytics(spark: SparkSession, raw_dir: str) -> Analytics:
+def pinned_analytics(spark: SparkSession, raw_dir: str | None, star_dir: str | None = None) -> Analytics:
     """Analyses over star tables materialised once, for jobs that combine many analyses."""
-    return Analytics(PinnedStar(Star.from_raw(spark, raw_dir)))
+    return analytics(spark, None, star_dir) if star_dir else Analytics(PinnedStar(Star.from_raw(spark, raw_dir)))
 
 
-def findings(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.findings(pinned_analytics(spark, raw_dir))
+def findings(spark: SparkSession, raw_dir: str | None, star_dir: str | None = None) -> DataFrame:
+    return reports.findings(pinned_analytics(spark, raw_dir, star_dir))
 
 
-def kpi_bundle(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.kpi_bundle(pinned_analytics(spark, raw_dir))
+def findings_report(spark: SparkSession, raw_dir: str | None, star_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write the findings document, and list the headline figures that it holds."""
+    path = reports.write_findings(pinned_analytics(spark, raw_dir, star_dir), out_dir or default_output_dir(spark, "report"))
+    return reports.findings_report(reports.read_findings(spark, path))
 
 
-def analytics_run(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
-    return reports.analytics_run(spark, raw_dir=raw_dir, out_dir=out_dir)
+def kpi_bundle(spark: SparkSession, raw_dir: str | None, star_dir: str | None = None) -> DataFrame:
+    return reports.kpi_bundle(pinned_analytics(spark, raw_dir, star_dir))
+
+
+def analytics_run(spark: SparkSession, raw_dir: str | None, out_dir: str | None = None, star_dir: str | None = None) -> DataFrame:
+    return reports.analytics_run(spark, raw_dir=raw_dir, out_dir=out_dir, star_dir=star_dir)
 
 
 def _analysis(name: str):
-    def job(spark: SparkSession, raw_dir: str) -> DataFrame:
-        return getattr(analytics(spark, raw_dir), name)
+    def job(spark: SparkSession, raw_dir: str | None, star_dir: str | None = None) -> DataFrame:
+        return getattr(analytics(spark, raw_dir, star_dir), name)
 
     job.__name__ = name
     job.__qualname__ = name
-    job.__doc__ = f"The ``{name}`` analysis over the star schema of the extract in ``raw_dir``."
+    job.__doc__ = f"The ``{name}`` analysis over a stored star schema, or else over that of the extract in ``raw_dir``."
     return job
 
 
@@ -124,6 +133,10 @@ cohort_retention = _analysis("cohort_retention")
 cohort_matrix = _analysis("cohort_matrix")
 cohort_curve = _analysis("cohort_curve")
 month1_retention_headline = _analysis("month1_retention_headline")
+repurchase_by_first_category = _analysis("repurchase_by_first_category")
+repeat_purchase_probability = _analysis("repeat_purchase_probability")
+late_delivery_risk = _analysis("late_delivery_risk")
+category_revenue_forecast = _analysis("category_revenue_forecast")
 monthly_trend = _analysis("monthly_trend")
 revenue_mtd = _analysis("revenue_mtd")
 revenue_month_over_month = _analysis("revenue_month_over_month")
@@ -190,3 +203,9 @@ def revenue_revisions(spark: SparkSession, raw_dir: str) -> DataFrame:
     """How later extracts restate the monthly trend."""
     star = Star.from_raw(spark, raw_dir)
     return trends.revenue_revisions(star.raw.raw_orders, star.customer_map, order_line_totals(star.valid_items))
+
+
+def review_complaint_words(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Words that go with low scores, and with late orders."""
+    star = Star.from_raw(spark, raw_dir)
+    return reviews.review_complaint_words(star.review_texts, star.fact_orders)

@@ -80,6 +80,22 @@ def null_or_blank_profile(df: DataFrame, table_name: str) -> DataFrame:
         F.round(F.try_divide(F.col("p.missing") * 100.0, F.col("_rows").cast("double")), 2).alias("pct_missing"))
 
 
+def column_profile(df: DataFrame, table_name: str) -> DataFrame:
+    """One row per column: rows, values that are not NULL, how many of them differ, and their total length if they are text.
+
+    Equal values are counted together before they are shuffled, for all columns in one pass."""
+    columns = df.sparkSession.createDataFrame([(f.name, f.dataType.simpleString() == "string") for f in df.schema.fields], "column_name string, _text boolean")
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns])
+    values = df.select(F.explode(cells).alias("c")).groupBy("c.column_name", "c.value").agg(F.count(F.lit(1)).alias("n"))
+    counts = values.groupBy("column_name").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("filled"), F.count("value").alias("distinct_values"),
+        F.sum(F.length("value") * F.col("n")).alias("length"))
+    return columns.join(counts, "column_name", "left").select(
+        F.lit(table_name).alias("table_name"), "column_name", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(name) for c, name in (
+            ("rows", "rows"), ("filled", "filled_values"), ("distinct_values", "distinct_values"))),
+        F.when(F.col("_text"), F.coalesce("length", F.lit(0))).cast("bigint").alias("text_length"))
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack frames with the same columns."""
     result = frames[0]

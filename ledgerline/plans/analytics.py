@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from ledgerline.plans import category, cohorts, delivery, measures, payments, quality, rfm, trends
+from ledgerline.plans import category, cohorts, delivery, measures, payments, predictions, quality, rfm, trends
 
 
 class Analytics:
@@ -115,6 +115,23 @@ class Analytics:
     def month1_retention_headline(self) -> DataFrame:
         return cohorts.month1_retention_headline(self.cohort_retention)
 
+    @cached_property
+    def repurchase_by_first_category(self) -> DataFrame:
+        return cohorts.repurchase_by_first_category(self.star.fact_orders, self.dominant_category_per_order)
+
+    # -- predictions ---------------------------------------------------------------------------
+    @cached_property
+    def repeat_purchase_probability(self) -> DataFrame:
+        return predictions.repeat_purchase_probability(self.star.fact_orders)
+
+    @cached_property
+    def late_delivery_risk(self) -> DataFrame:
+        return predictions.late_delivery_risk(self.star.fact_orders, self.star.dim_customer, self.dominant_category_per_order)
+
+    @cached_property
+    def category_revenue_forecast(self) -> DataFrame:
+        return predictions.category_revenue_forecast(self.measures_by_product_category_month, self.star.fact_orders)
+
     # -- time series ---------------------------------------------------------------------------
     @cached_property
     def monthly_trend(self) -> DataFrame:

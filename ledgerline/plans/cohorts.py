@@ -72,3 +72,26 @@ def month1_retention_headline(retention: DataFrame) -> DataFrame:
         F.count_distinct("cohort_month").cast("bigint").alias("n_cohorts"),
         F.round(F.avg(F.when(idx1, F.col("retention_pct"))), 2).alias("avg_month1_retention_pct"),
         F.count_if(idx1).cast("bigint").alias("avg_month1_retention_n_cohorts"))
+
+
+def repurchase_by_first_category(fact_orders: DataFrame, dominant: DataFrame) -> DataFrame:
+    """Per category of a person's first order and days since: who could still return, who did, and the share that has returned.
+
+    Recent buyers count for as long as they have been watched (Kaplan-Meier). A return is the next purchase on a later day."""
+    delivered = delivered_orders(fact_orders)
+    end = delivered.agg(F.max("order_purchase_date")).scalar()
+    days = delivered.groupBy("customer_unique_id", F.col("order_purchase_date").alias("day")).agg(
+        F.min(F.struct("order_purchase_timestamp", "order_id"))["order_id"].alias("order_id"))
+    visits = F.sort_array(F.collect_list(F.struct("day", "order_id")))  # one for each day at most
+    persons = days.groupBy("customer_unique_id").agg(visits.alias("_visits")).select(
+        F.col("_visits")[0]["order_id"].alias("order_id"), F.col("_visits")[0]["day"].alias("_first"), F.get("_visits", F.lit(1))["day"].alias("_next"))
+    lasting = (persons.join(dominant.select("order_id", "product_category_name"), "order_id", "left")
+               .groupBy(F.coalesce("product_category_name", F.lit("none")).alias("first_category"),
+                        F.datediff(F.coalesce("_next", end), "_first").alias("days"))
+               .agg(F.count(F.lit(1)).alias("_persons"), F.count("_next").alias("returned")))
+    later = Window.partitionBy("first_category").orderBy(F.desc("days"))  # over one row for each day
+    so_far = Window.partitionBy("first_category").orderBy("days")
+    stays = F.lit(1.0) - F.col("returned") / F.col("at_risk")
+    return (lasting.withColumn("at_risk", F.sum("_persons").over(later)).filter("returned > 0")
+            .withColumn("returned_share", F.lit(1.0) - F.product(stays).over(so_far))
+            .select("first_category", "days", "at_risk", "returned", "returned_share").orderBy("first_category", "days"))

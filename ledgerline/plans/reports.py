@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.scalars import with_scalars
@@ -24,6 +24,17 @@ from ledgerline.sources.star import StarFiles, write_table
 MARTS = ("customer_rfm", "rfm_segment_summary", "category_summary", "cohort_retention", "at_risk_customers",
          "monthly_trend", "payment_summary", "state_delay_review")
 
+FINDINGS_SCHEMA = """
+    segments array<struct<segment: string, total_revenue: decimal(18,2), pct_of_revenue: double>>,
+    top_shares array<struct<top_fraction: double, top_share_pct: double>>,
+    gini struct<gini: double>,
+    categories struct<overall_margin_pct: double>,
+    delay_review_regression array<struct<model: string, slope: double, confound_pct: double>>,
+    anova_price_by_category struct<f_statistic: double>,
+    ttest_slow_states struct<t_statistic: double>,
+    cohorts struct<avg_month1_retention_pct: double>,
+    at_risk struct<pct_of_customers_at_risk: double, at_risk_revenue: decimal(18,2)>"""
+
 
 def _rows(df: DataFrame, name: str, order: list[str] | None = None) -> DataFrame:
     """Fold a bounded result into a one-row frame holding an array of its rows."""
@@ -71,6 +82,38 @@ def findings(a: Analytics) -> DataFrame:
     return _combine(parts)
 
 
+def write_findings(a: Analytics, out_dir: str) -> str:
+    """Write the findings as one JSON document, replacing that of an earlier run; return its folder."""
+    path = os.path.join(out_dir, "findings")
+    findings(a).coalesce(1).write.mode("overwrite").json(path)
+    return path
+
+
+def read_findings(spark: SparkSession, path: str) -> DataFrame:
+    """The headline figures of a stored findings document, in their declared types. Other parts are not read."""
+    return spark.read.schema(FINDINGS_SCHEMA).json(path)
+
+
+def findings_report(document: DataFrame) -> DataFrame:
+    """The headline figures of the report's seven sections, one row each, from a findings document."""
+    def share(fraction: float) -> Column:
+        return F.get(F.filter("top_shares", lambda s: s["top_fraction"] == fraction), F.lit(0))["top_share_pct"]
+
+    fixed = F.get(F.filter("delay_review_regression", lambda m: m["model"] == "state_fixed_effects"), F.lit(0))
+    richest = F.array_max(F.transform("segments", lambda s: F.struct(s["total_revenue"], s["pct_of_revenue"])))
+    figures = [
+        (1, "top_segment_pct_of_revenue", richest["pct_of_revenue"], 2), (1, "top_10pct_customers_revenue_share", share(0.1), 2),
+        (1, "top_20pct_customers_revenue_share", share(0.2), 2), (1, "gini_coefficient", F.col("gini.gini"), 4),
+        (2, "overall_margin_pct", F.col("categories.overall_margin_pct"), 2),
+        (3, "state_demeaned_slope_per_day", fixed["slope"], 4), (3, "pct_difference_pooled_vs_demeaned", fixed["confound_pct"], 1),
+        (4, "f_statistic", F.col("anova_price_by_category.f_statistic"), 2), (5, "t_statistic", F.col("ttest_slow_states.t_statistic"), 3),
+        (6, "avg_month1_retention_pct", F.col("cohorts.avg_month1_retention_pct"), 2),
+        (7, "pct_of_customers_at_risk", F.col("at_risk.pct_of_customers_at_risk"), 2), (7, "at_risk_revenue", F.col("at_risk.at_risk_revenue"), 2)]
+    rows = F.array(*(F.struct(F.lit(section).alias("section"), F.lit(name).alias("figure"), F.round(value.cast("double"), places).alias("value"))
+                     for section, name, value, places in figures))
+    return document.select(F.inline(rows))
+
+
 def kpi_bundle(a: Analytics, seed: int = 42) -> DataFrame:
     """The dashboard's data: KPI tiles, chart tables and a JSON rendering of all of it."""
     kpis = with_scalars(a.kpi_measures, a.month1_retention_headline.select("avg_month1_retention_pct"),
@@ -100,9 +143,7 @@ def write_marts(a: Analytics, out_dir: str) -> dict[str, str]:
         "payment_summary": a.payment_summary, "state_delay_review": a.state_delay_review,
     }
     paths = {name: write_table(df, out_dir, name) for name, df in marts.items()}
-    findings_path = os.path.join(out_dir, "findings")
-    findings(a).coalesce(1).write.mode("overwrite").json(findings_path)
-    paths["findings"] = findings_path
+    paths["findings"] = write_findings(a, out_dir)
     return paths
 
 

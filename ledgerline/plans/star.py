@@ -209,14 +209,19 @@ class Star:
             "payment_installments", money_to_cents("payment_value").alias("payment_value"))
 
     @cached_property
-    def fact_reviews(self) -> DataFrame:
+    def review_texts(self) -> DataFrame:
+        """Reviews of clean orders whose two dates parse, with title and message."""
         reviews = fk_filter(self.raw.raw_reviews, self.fact_orders, "order_id")
         parsed = reviews.select(
             "review_id", "order_id", "review_score",
             parse_mixed_ts("review_creation_date").alias("review_creation_date"),
-            parse_mixed_ts("review_answer_timestamp").alias("review_answer_timestamp"))
+            parse_mixed_ts("review_answer_timestamp").alias("review_answer_timestamp"), "review_comment_title", "review_comment_message")
         return parsed.filter(F.col("review_creation_date").isNotNull() & F.col("review_answer_timestamp").isNotNull())
 
+    @cached_property
+    def fact_reviews(self) -> DataFrame:
+        return self.review_texts.drop("review_comment_title", "review_comment_message")
+
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 

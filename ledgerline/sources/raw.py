@@ -48,21 +48,17 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
 
-def _table_path(raw_dir: str, name: str, fmt: str) -> str:
+def _table_path(spark: SparkSession, raw_dir: str, name: str, fmt: str) -> str:
+    """``<name>.<fmt>`` if the store that Spark reads has it, else ``<name>``."""
     candidate = os.path.join(raw_dir, f"{name}.{fmt}")
-    if "://" in raw_dir or os.path.exists(candidate):
-        return candidate
-    return os.path.join(raw_dir, name)
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(candidate)
+    found = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+    return candidate if found else os.path.join(raw_dir, name)
 
 
 def read_raw(spark: SparkSession, raw_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw table (``parquet`` or ``csv`` with a header) under its explicit schema."""
-    schema = RAW_SCHEMAS[name]
-    reader = spark.read.schema(schema)
-    path = _table_path(raw_dir, name, fmt)
-    if fmt == "csv":
-        return reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
-    return reader.format(fmt).load(path)
+    """Read one raw table under its explicit schema. CSV files are loaded by ``sources.csv_extract``, which sets broken records aside."""
+    return spark.read.schema(RAW_SCHEMAS[name]).format(fmt).load(_table_path(spark, raw_dir, name, fmt))
 
 
 def read_raw_stream(spark: SparkSession, raw_dir: str, name: str, max_files_per_trigger: int | None = None,
@@ -71,7 +67,7 @@ def read_raw_stream(spark: SparkSession, raw_dir: str, name: str, max_files_per_
     reader = spark.readStream.schema(RAW_SCHEMAS[name]).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = _table_path(raw_dir, name, fmt)
+    path = _table_path(spark, raw_dir, name, fmt)
     return reader.load(path)
 
 
