@@ -53,8 +53,8 @@ def test_probabilities_equal_the_exact_minimum(spark):
     asked = spark.createDataFrame([(1, 0.5, 100.0, "b"), (2, -1.0, 2000.0, "never seen"), (3, None, 1.0, "a"), (4, 1.0, 1.0, None)],
                                   "id int, one double, two double, kind string")
     got = {r.id: r.probability for r in with_probability(asked, training, "label", ["one", "two"], ["kind"]).collect()}
-    assert got[1] == pytest.approx(1 / (1 + math.exp(-(w[0] + 0.5 * w[1] + 100 * w[2] + w[3 + names.index("b")]))), abs=1e-6)
-    assert got[2] == pytest.approx(1 / (1 + math.exp(-(w[0] - w[1] + 2000 * w[2]))), abs=1e-6)
+    assert got[1] == pytest.approx(1 / (1 + math.exp(-(w[0] + 0.5 * w[1] + 100 * w[2] + w[3 + names.index("b")]))), abs=1e-9)
+    assert got[2] == pytest.approx(1 / (1 + math.exp(-(w[0] - w[1] + 2000 * w[2]))), abs=1e-9)
     assert got[3] is None and got[4] is None and len(got) == 4
     for rows in (training.where("label = 1"), training.where("false")):
         assert {r.probability for r in with_probability(asked, rows, "label", ["one", "two"], ["kind"]).collect()} == {None}
@@ -76,12 +76,12 @@ def test_repeat_purchases_equal_the_exact_minimum(spark, sf_small):
     before, now = features(then), features(latest)
     w = newton(np.array([*before.values()]), np.array([any(d > then for d, _ in people[p]) for p in before], float))
     assert got.keys() == now.keys()
-    assert all(got[p] == pytest.approx(1 / (1 + math.exp(-(w[0] + np.dot(w[1:], x)))), abs=1e-6) for p, x in now.items())
+    assert all(got[p] == pytest.approx(1 / (1 + math.exp(-(w[0] + np.dot(w[1:], x)))), abs=1e-9) for p, x in now.items())
 
 
 def test_forecast_follows_trend_and_season():
     revenue = np.array([100.0 + 10 * t for t in range(30)])
-    assert seasonal_forecast(revenue, 24264, 3) == pytest.approx([400, 410, 420], abs=1e-6)
+    assert seasonal_forecast(revenue, 24264, 3) == pytest.approx([400, 410, 420], abs=1e-9)
     peak = revenue + np.where((24264 + np.arange(30)) % 12 == 6, 50, 0)
     ahead = seasonal_forecast(peak, 24264, 3)
     assert ahead[0] > 420 and ahead[2] < 425
