@@ -9,20 +9,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.scalars import with_scalars
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str]) -> DataFrame:
+
+def latest_per_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], mostly_unique: bool = False) -> DataFrame:
     """One row per key: the row whose ``order_cols`` (then all other columns) are greatest.
 
     Exact repeats collapse to one row; ties on ``order_cols`` are broken by the remaining column
-    values, so the result is deterministic.
+    values, so the result is deterministic. Copies are reduced before the shuffle, unless keys are ``mostly_unique``:
+    then that would only cost a sort.
     """
     rest = [c for c in df.columns if c not in keys and c not in order_cols]
     packed = F.struct(*[F.col(c) for c in (*order_cols, *rest)])
-    # Dealing rows by key first leaves one sort before the aggregate instead of one on each side of a shuffle.
-    return (df.repartition(*keys).groupBy(*keys).agg(F.max(packed).alias("_row"))
+    dealt = df.repartition(*keys) if mostly_unique else df
+    return (dealt.groupBy(*keys).agg(F.max(packed).alias("_row"))
             .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in df.columns if c not in keys])
             .select(*df.columns))
 
@@ -42,12 +45,22 @@ def exact_mean(col: str) -> Column:
 
 def exact_median_decimal(df: DataFrame, col: str, dtype: str = "decimal(18,2)") -> DataFrame:
     """One-row DataFrame with the exact median of a cents column (mean of the two middle values
-    for an even count), rounded half up to ``dtype``; NULL on no values."""
-    lo = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{col}`)")
-    hi = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{col}` DESC)")
-    cents = "decimal(20,2)"
-    both = df.agg(F.round(lo, 2).cast(cents).alias("_lo"), F.round(hi, 2).cast(cents).alias("_hi"))
-    return both.select(((F.col("_lo") + F.col("_hi")) / F.lit(2)).cast(dtype).alias("median"))
+    for an even count), rounded half up to ``dtype``; NULL on no values.
+
+    Rows are first counted by ranges of 65,536 cents. The counts tell which range holds the middle, and only the
+    values in it are told apart, so no task holds all distinct values."""
+    values = df.select((F.col(col) * 100).cast("bigint").alias("_cents")).where("_cents IS NOT NULL").withColumn("_range", F.shiftright("_cents", 16))
+    n, up_to, total = F.count(F.lit(1)).alias("_n"), F.col("_up_to"), F.col("_total")
+    lower, upper = F.floor((total + 1) / 2), F.floor((total + 2) / 2)  # places of the middle values
+    ranges = values.groupBy("_range").agg(n).select(
+        "_range", (F.sum("_n").over(Window.orderBy("_range"))).alias("_up_to"), "_n", F.sum("_n").over(Window.partitionBy()).alias("_total"))
+    middle = ranges.where((up_to >= lower) & (up_to - F.col("_n") < upper)).agg(
+        F.min("_range").alias("_first"), F.max("_range").alias("_last"), F.min(up_to - F.col("_n")).alias("_before"), F.max(total).alias("_total"))
+    inside = values.where(F.col("_range").between(middle.select("_first").scalar(), middle.select("_last").scalar())).groupBy("_cents").agg(n)
+    placed = with_scalars(inside.select("_cents", F.sum("_n").over(Window.orderBy("_cents")).alias("_up_to")), middle.select("_before", "_total"))
+    reached = up_to + F.col("_before")
+    both = placed.agg(F.min(F.when(reached >= lower, F.col("_cents"))).alias("_lo"), F.min(F.when(reached >= upper, F.col("_cents"))).alias("_hi"))
+    return both.select(((F.col("_lo") + F.col("_hi")).cast("decimal(20,0)") / F.lit(200)).cast(dtype).alias("median"))
 
 
 def fk_filter(df: DataFrame, parent: DataFrame, key: str | Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import month_key
+from ledgerline.operators.joins import attach_dimension
 from ledgerline.operators.ranking import global_rank, rank_by_value
 from ledgerline.operators.scalars import with_scalars
 from ledgerline.operators.stats import anova_from_moments, group_moments
@@ -75,8 +76,8 @@ def top_categories(summary: DataFrame, top: int = TOP_CATEGORIES) -> DataFrame:
 
 def anova_price_by_category(fact_order_items: DataFrame, dim_product: DataFrame) -> DataFrame:
     """One-way ANOVA of line price across categories, with the dearest and cheapest category."""
-    lines = fact_order_items.select("product_id", "price") \
-        .join(dim_product.select("product_id", "product_category_name"), "product_id")
+    lines = attach_dimension(fact_order_items.select("order_id", "order_item_id", "product_id", "price"),
+                             dim_product.select("product_id", "product_category_name"), "product_id")
     moments = group_moments(lines, "price", "product_category_name")
     test = anova_from_moments(moments)
     name = F.col("product_category_name")
@@ -110,8 +111,8 @@ def measures_by_category(fact_order_items: DataFrame, dim_product: DataFrame) ->
 
 def measures_by_product_category_month(fact_orders: DataFrame, fact_order_items: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Revenue (price + freight), margin and margin fraction per category and purchase month, every order status."""
-    lines = (fact_order_items.select("order_id", "product_id", "price", "freight_value", "item_margin")
-             .join(dim_product.select("product_id", "product_category_name"), "product_id")
+    lines = (attach_dimension(fact_order_items.select("order_id", "order_item_id", "product_id", "price", "freight_value", "item_margin"),
+                              dim_product.select("product_id", "product_category_name"), "product_id")
              .join(fact_orders.filter(F.col("order_purchase_date").isNotNull())
                    .select("order_id", month_key("order_purchase_date").alias("month")), "order_id"))
     sums = lines.groupBy("product_category_name", "month").agg(
@@ -144,8 +145,8 @@ def category_cross_sell(fact_orders: DataFrame, fact_order_items: DataFrame, dim
     Persons are first counted per set of categories. There are few such sets, so pairs are formed from
     them and not from persons."""
     delivered = fact_orders.filter(F.col("order_status") == "delivered").select("order_id", "customer_unique_id")
-    bought = (fact_order_items.select("order_id", "product_id").join(delivered, "order_id")
-              .join(dim_product.select("product_id", "product_category_name"), "product_id"))
+    bought = attach_dimension(fact_order_items.select("order_id", "order_item_id", "product_id"),
+                              dim_product.select("product_id", "product_category_name"), "product_id").join(delivered, "order_id")
     sets = (bought.groupBy("customer_unique_id").agg(F.sort_array(F.collect_set("product_category_name")).alias("categories"))
             .groupBy("categories").agg(F.count(F.lit(1)).alias("persons")).filter(F.size("categories") > 0))
     first = sets.select("categories", "persons", F.explode("categories").alias("category_a"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import fractional_days, parse_mixed_ts
+from ledgerline.operators.joins import attach_dimension
 from ledgerline.operators.ranking import reliable_checkpoint
 from ledgerline.operators.stats import (anova_from_moments, fixed_effects_regress, linregress, merged_moments, pair_moments, regression,
                                         welch_from_moments, welch_test, within_moments)
@@ -23,7 +24,8 @@ SCATTER_SEED = 42
 
 def dominant_category_per_order(fact_order_items: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Per order: its highest-priced line (ties to the smallest line number) and that line's category."""
-    lines = fact_order_items.join(dim_product.select("product_id", "product_category_name"), "product_id", "left")
+    lines = attach_dimension(fact_order_items.select("order_id", "order_item_id", "product_id", "price"),
+                             dim_product.select("product_id", "product_category_name"), "product_id", "left")
     best = F.max_by(F.struct("order_item_id", "price", "product_category_name"),
                     F.struct(F.col("price"), -F.col("order_item_id")))
     return lines.groupBy("order_id").agg(best.alias("_b")).select(

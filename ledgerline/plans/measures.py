@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import month_key
+from ledgerline.operators.joins import attach_dimension
 from ledgerline.operators.scalars import with_scalars
 from ledgerline.plans.rfm import AT_RISK_DAYS
 
@@ -123,8 +124,8 @@ def measures_by_seller_state(fact_orders: DataFrame, fact_order_items: DataFrame
     Lines whose seller is missing from the dimension form the NULL state, so no line is lost.
     Lines are first summed to (order, seller state), so the join to orders and reviews stays at
     order grain and a dominant state is combined map-side before its shuffle."""
-    lines = (fact_order_items.select("order_id", "seller_id", "price", "freight_value", "item_margin")
-             .join(dim_seller.select("seller_id", "seller_state"), "seller_id", "left")
+    lines = (attach_dimension(fact_order_items.select("order_id", "order_item_id", "seller_id", "price", "freight_value", "item_margin"),
+                              dim_seller.select("seller_id", "seller_state"), "seller_id", "left")
              .groupBy("order_id", "seller_state")
              .agg(F.sum("price").alias("price_sum"), F.sum("freight_value").alias("freight_sum"),
                   F.sum("item_margin").alias("margin_sum")))

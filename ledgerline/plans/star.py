@@ -3,7 +3,7 @@
 :class:`Star` builds every table lazily from a :class:`~ledgerline.sources.raw.RawTables`; nothing
 runs until an action. Shuffles are placed so that a hot key never concentrates on one task:
 
-* orders are deduplicated with a struct ``max`` per ``order_id`` (partial aggregation), and the
+* orders are deduplicated with a struct ``max`` per ``order_id``, and the
   per-order line totals are aggregated by the same key, so the two meet without a further
   exchange before the customer mapping;
 * the person of an order-scoped customer id is found with a join on ``customer_id`` (unique per
@@ -154,7 +154,7 @@ class Star:
     # -- orders ------------------------------------------------------------------------------
     @cached_property
     def orders_dedup(self) -> DataFrame:
-        return latest_per_key(self.raw.raw_orders, ["order_id"], ["extracted_at"])
+        return latest_per_key(self.raw.raw_orders, ["order_id"], ["extracted_at"], mostly_unique=True)
 
     @cached_property
     def valid_items(self) -> DataFrame:
