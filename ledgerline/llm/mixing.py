@@ -14,10 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import discard, running_totals, small_side, stored
+from ledgerline.llm.tables import brought_back, running_totals, set_aside, small_side, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 128
+LEAST_BLOCK_WORDS = 4
+LEAST_BLOCKS = 64
 MOST_REPEATS = 3
 SHARD_SLOTS = 8192
 # A multiplier that does not divide the number of blocks permutes their indexes.
@@ -51,11 +53,11 @@ def _permuted(index: Column, blocks: Column, source_no: Column, turn: Column) ->
     return F.pmod(index.cast("decimal(18,0)") * a.cast("decimal(10,0)") + shift, blocks.cast("decimal(18,0)")).cast("long")
 
 
-def mixture_slots(sources: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+def mixture_slots(sources: DataFrame) -> DataFrame:
     """The slots of the mixture: shard, source_no, turn (the pass over the source) and block.
 
-    ``sources`` holds source_no, source_size and target."""
-    blocks = F.ceil(F.col("source_size") / block_words)
+    ``sources`` holds source_no, source_size, target and block_words, the length of its blocks."""
+    blocks = F.ceil(F.col("source_size") / F.col("block_words"))
     turns = F.floor(F.col("target") / F.col("source_size"))
     rest = F.round((F.col("target") / F.col("source_size") - turns) * blocks)
     counted = (sources.where("source_size > 0").withColumn("blocks", blocks.cast("long"))
@@ -83,16 +85,18 @@ def mix_sources(docs: DataFrame, weights: Sequence[int], block_words: int = BLOC
     order = [F.col("source").asc_nulls_last(), F.xxhash64("doc_id"), F.col("doc_id"), F.col("size")]
     streams = stored(running_totals(sized, order, "size").withColumnRenamed("rows_before", "row_no"), "streams")
     sizes = streams.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("before").alias("_start"))
-    sources = stored(source_targets(sizes, weights), "sources")
+    # A small source has shorter blocks, so that whole ones come near its target.
+    length = F.greatest(F.lit(min(LEAST_BLOCK_WORDS, block_words)), F.least(F.lit(block_words), F.floor(F.col("source_size") / LEAST_BLOCKS)))
+    sources = stored(source_targets(sizes, weights).withColumn("block_words", length.cast("long")), "sources")
     placed = streams.join(small_side(sources), streams["source"].eqNullSafe(sources["source"])).drop("source")
     first = F.col("before") - F.col("_start")
     last = first + F.col("size") - 1
     pieces = (placed.where("size > 0").withColumns({"_first": first, "_last": last})
-              .withColumn("block", F.explode(F.expr(f"sequence(_first div {block_words}, _last div {block_words})")))
-              .withColumn("_from", F.greatest("_first", F.col("block") * block_words))
-              .withColumn("words", F.least(F.col("_last") + 1, (F.col("block") + 1) * block_words) - F.col("_from"))
+              .withColumn("block", F.explode(F.expr("sequence(_first div block_words, _last div block_words)")))
+              .withColumn("_from", F.greatest("_first", F.col("block") * F.col("block_words")))
+              .withColumn("words", F.least(F.col("_last") + 1, (F.col("block") + 1) * F.col("block_words")) - F.col("_from"))
               .select("source_no", "block", "row_no", (F.col("_from") - F.col("_first")).alias("from_word"), "words"))
-    uses = mixture_slots(sources, block_words).groupBy("source_no", "block").agg(F.count("*").alias("uses"))
+    uses = mixture_slots(sources).groupBy("source_no", "block").agg(F.count("*").alias("uses"))
     used = stored(pieces.join(uses, ["source_no", "block"]).select("row_no", "from_word", "words", "uses"), "pieces")
     taken = used.groupBy("row_no").agg(F.sum(F.col("words") * F.col("uses")).alias("taken"))
     counts = (placed.join(taken, "row_no", "left")
@@ -128,4 +132,5 @@ def mixed_documents(docs: DataFrame, weights: Sequence[int], block_words: int =
     split = F.array(F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), _WORD_STARTS, -1))
     times = F.sequence(F.lit(1).cast("long"), "_most")
     texts = F.flatten(F.flatten(F.transform(split, lambda words: F.transform(times, lambda time: stretches(words, time)))))
-    return docs.join(taken.hint("shuffle_hash"), "doc_id").withColumn("text", F.explode(texts)).select(*docs.columns)
+    return (set_aside(docs, "doc_id", "text").join(taken.hint("shuffle_hash"), "doc_id").withColumn("text", F.explode(texts))
+            .select(*brought_back(docs, "doc_id", "text")))

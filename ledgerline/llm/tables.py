@@ -38,6 +38,17 @@ def discard(*tables: DataFrame) -> None:
         place.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(place, True)
 
 
+def set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with the columns ``used`` and all others packed into one, ``_others``, so that no name among them can clash."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(F.lit(0).alias("_"), *others).alias("_others"))
+
+
+def brought_back(docs: DataFrame, *used: str) -> list[Column]:
+    """The columns of ``docs`` in their order, for a table made from what ``set_aside`` gave."""
+    return [F.col(c) if c in used else F.col(f"_others.`{c}`") for c in docs.columns]
+
+
 def concat(tables: Iterable[DataFrame]) -> DataFrame:
     first, *rest = tables
     for table in rest:
