@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +13,8 @@ from ledgerline.session import ensure_checkpoint_dir, shuffle_partitions
 
 # A table of at most this many narrow rows (ids, hashes, counts) may be broadcast.
 BROADCAST_ROWS = 1_000_000
+# Sums of so many sets of tasks are added up apart.
+SUMMED_APART = 256
 # Files written by ``stored`` and not yet discarded, by the table that reads them.
 _PATHS: dict[int, tuple[DataFrame, str]] = {}
 
@@ -62,6 +65,15 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
 
+def added_in_steps(rows: DataFrame, key: str, add: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
+    """One row per ``key`` from a table that has rows of every task. ``add`` makes one row of rows with the same key.
+
+    It first adds up the rows of some tasks, and then their sums, so that no group grows with the number of tasks alone."""
+    schema = rows.schema
+    some = rows.withColumn("_some", F.spark_partition_id() % SUMMED_APART).groupBy(key, "_some").applyInPandas(lambda part: add(part.drop(columns="_some")), schema)
+    return some.groupBy(key).applyInPandas(add, schema)
+
+
 def running_totals(df: DataFrame, order: Sequence[Column], value: str) -> DataFrame:
     """Add ``before`` and ``rows_before``: the sum of ``value`` and the number of rows that precede a
     row in the total order ``order``.
