@@ -20,7 +20,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions import (strip, clean_money, day_name, fractional_days, is_weekend, money_to_cents, month_name,
+from ledgerline.functions import (strip, clean_money, day_name, fractional_days, is_weekend, money_to_cents, month_key, month_name,
                                   normalize_category, normalize_payment_type, parse_mixed_ts)
 from ledgerline.operators.ranking import reliable_checkpoint
 from ledgerline.operators.scalars import with_scalars
@@ -28,7 +28,7 @@ from ledgerline.operators.cleaning import collapse_entity, exact_median_decimal,
 from ledgerline.plans.quality import invalid_item_quarantine
 from ledgerline.session import ensure_checkpoint_dir
 from ledgerline.sources.raw import RawTables
-from ledgerline.sources.star import STAR_TABLES, write_table
+from ledgerline.sources.star import PURCHASE_MONTH, STAR_TABLES, write_table
 
 ORDER_TS_COLUMNS = ("order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
                     "order_delivered_customer_date", "order_estimated_delivery_date")
@@ -291,7 +291,11 @@ def write_star(star: Star, out_dir: str) -> dict[str, str]:
     paths = {}
     for name in STAR_TABLES:
         df = star.table(name)
-        paths[name] = write_table(df, out_dir, name)
+        if name == "fact_orders":  # by month, so that a query of some months reads no others
+            df = df.withColumn(PURCHASE_MONTH, F.coalesce(month_key("order_purchase_date"), F.lit("none"))).hint("rebalance", PURCHASE_MONTH)
+            paths[name] = write_table(df, out_dir, name, [PURCHASE_MONTH])
+        else:
+            paths[name] = write_table(df, out_dir, name)
     paths["quarantined_order_items"] = write_table(invalid_item_quarantine(star.raw.raw_order_items, star.fact_orders), out_dir,
                                                    "quarantined_order_items")
     log_path = os.path.join(out_dir, "cleaning_log")

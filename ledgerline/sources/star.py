@@ -11,6 +11,8 @@ STAR_TABLES: tuple[str, ...] = (
     "dim_customer", "dim_product", "dim_seller", "dim_date",
     "fact_orders", "fact_order_items", "fact_payments", "fact_reviews",
 )
+# The column by which the stored fact_orders is partitioned: yyyy-MM of the purchase, or none.
+PURCHASE_MONTH = "purchase_month"
 
 
 def write_table(df: DataFrame, out_dir: str, name: str, partition_by: list[str] | None = None) -> str:
@@ -28,7 +30,7 @@ class StarFiles:
     """Star tables read back from a folder written by the star-schema load.
 
     Exposes the same attribute names as the in-memory build, so every analysis runs unchanged on
-    either.
+    either. ``fact_orders`` has ``purchase_month`` besides; a filter on it reads those months alone.
     """
 
     spark: SparkSession

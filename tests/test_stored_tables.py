@@ -12,6 +12,7 @@ from ledgerline.plans.star import FACT_ORDER_COLUMNS, Star
 from ledgerline.sources.csv_extract import load_csv_extract, load_report, read_broken_records
 from ledgerline.sources.order_months import read_order_months, refresh_order_months
 from ledgerline.sources.raw import RAW_SCHEMAS, RawTables
+from ledgerline.sources.star import StarFiles
 from ledgerline.streaming.orders import conform_extract, merge_order_extract, read_order_table
 from tests.compare import diff_rows
 from tests.fixtures import customer, item, order, raw_tables
@@ -114,6 +115,14 @@ def test_a_stored_star_gives_what_the_extract_gives(spark, sf_odd, stored_star,
     assert not diff_rows([tuple(r) for r in job(spark, None, star_dir=stored_star).collect()], [tuple(r) for r in job(spark, sf_odd).collect()])
 
 
+def test_a_stored_star_reads_the_months_asked_for(spark, stored_star):
+    orders = StarFiles(spark, stored_star).fact_orders
+    month = orders.where("purchase_month <> 'none'").agg(F.min("purchase_month")).first()[0]
+    one = orders.where(F.col("purchase_month") == month)
+    assert one.count() == orders.where(F.date_format("order_purchase_date", "yyyy-MM") == month).count() > 0
+    assert month in one._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
+
+
 def test_report_takes_its_figures_from_the_stored_document(spark, stored_star):
     out = tempfile.mkdtemp(prefix="ledgerline-report-")
     got = {(r.section, r.figure): r.value for r in jobs.findings_report(spark, None, star_dir=stored_star, out_dir=out).collect()}
