@@ -62,7 +62,7 @@ def clean_reviews(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def cleaning_log(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return Star.from_raw(spark, raw_dir).cleaning_log
+    return Star.from_raw(spark, raw_dir).pin_sources().cleaning_log
 
 
 # -- raw-side quality --------------------------------------------------------------------------
@@ -76,7 +76,7 @@ def unparseable_timestamps(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def invalid_item_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
     star = Star.from_raw(spark, raw_dir)
-    return quality.invalid_item_quarantine(star.raw.raw_order_items, star.fact_orders)
+    return quality.invalid_item_quarantine(star.order_items, star.fact_orders)
 
 
 # -- reports -----------------------------------------------------------------------------------

@@ -15,19 +15,20 @@ from pyspark.sql import functions as F
 from ledgerline.operators.scalars import with_scalars
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], mostly_unique: bool = False) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], mostly_unique: bool = False,
+                   copies: str | None = None) -> DataFrame:
     """One row per key: the row whose ``order_cols`` (then all other columns) are greatest.
 
     Exact repeats collapse to one row; ties on ``order_cols`` are broken by the remaining column
     values, so the result is deterministic. Copies are reduced before the shuffle, unless keys are ``mostly_unique``:
-    then that would only cost a sort.
+    then that would only cost a sort. ``copies`` names a column for the number of rows that each one stands for.
     """
     rest = [c for c in df.columns if c not in keys and c not in order_cols]
     packed = F.struct(*[F.col(c) for c in (*order_cols, *rest)])
     dealt = df.repartition(*keys) if mostly_unique else df
-    return (dealt.groupBy(*keys).agg(F.max(packed).alias("_row"))
-            .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in df.columns if c not in keys])
-            .select(*df.columns))
+    return (dealt.groupBy(*keys).agg(F.max(packed).alias("_row"), F.count(F.lit(1)).alias("_copies"))
+            .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in df.columns if c not in keys], F.col("_copies").alias(copies or "_copies"))
+            .select(*df.columns, *([copies] if copies else [])))
 
 
 def collapse_entity(df: DataFrame, key: str, value_cols: Sequence[str], preference: Sequence[Column]) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import strip, KNOWN_PAYMENT_TYPES, clean_money, iso_timestamp, us_timestamp
+from ledgerline.functions import strip, KNOWN_PAYMENT_TYPES, iso_timestamp, us_timestamp
 from ledgerline.operators.quality import (check_foreign_key, check_not_null, check_unique, null_or_blank_profile,
                                           out_of_range, union_all)
 from ledgerline.sources.raw import RAW_TABLES
@@ -120,12 +120,12 @@ def unparseable_timestamps(raw) -> DataFrame:
     return union_all(frames)
 
 
-def invalid_item_quarantine(raw_order_items: DataFrame, fact_orders: DataFrame) -> DataFrame:
-    """Raw lines the cleaning drops, each with the first reason that applies."""
-    price, freight = clean_money("price"), clean_money("freight_value")
+def invalid_item_quarantine(order_items: DataFrame, fact_orders: DataFrame) -> DataFrame:
+    """Lines the cleaning drops, each with the first reason that applies. ``order_items`` are the raw lines with their
+    amounts (price_amount, freight_amount)."""
+    price, freight = F.col("price_amount"), F.col("freight_amount")
     known = fact_orders.select("order_id").withColumn("_known", F.lit(True))
-    lines = raw_order_items.select("order_id", "order_item_id", "price", "freight_value") \
-        .join(known, "order_id", "left")
+    lines = order_items.join(known, "order_id", "left")
     reason = (F.when(price.isNull(), "unparseable_price")
               .when(freight.isNull(), "unparseable_freight")
               .when(price < 0, "negative_price")

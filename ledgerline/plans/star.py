@@ -43,16 +43,14 @@ FALLBACK_COST_SHARE = "0.65"
 
 
 def distinct_customers(raw_customers: DataFrame) -> DataFrame:
-    """One row per order-scoped ``customer_id`` (repeated export rows are copies)."""
-    return latest_per_key(raw_customers, ["customer_id"], [])
+    """One row per order-scoped ``customer_id`` (repeated export rows are copies), with their number as n_rows."""
+    return latest_per_key(raw_customers, ["customer_id"], [], copies="n_rows")
 
 
-def valid_item_lines(raw_items: DataFrame) -> DataFrame:
-    """Raw lines with parsed money, kept when price and freight are both present and >= 0."""
-    parsed = (raw_items
-              .withColumn("price", clean_money("price"))
-              .withColumn("freight_value", clean_money("freight_value")))
-    return parsed.filter((F.col("price") >= 0) & (F.col("freight_value") >= 0))
+def valid_item_lines(order_items: DataFrame) -> DataFrame:
+    """Lines with their amounts as price and freight_value, kept when both are present and >= 0."""
+    return (order_items.filter((F.col("price_amount") >= 0) & (F.col("freight_amount") >= 0)).drop("price", "freight_value")
+            .withColumnsRenamed({"price_amount": "price", "freight_amount": "freight_value"}))
 
 
 def order_line_totals(valid_items: DataFrame) -> DataFrame:
@@ -133,10 +131,13 @@ class Star:
         return self.raw.raw_product_costs.select(
             "product_id", F.round("product_cost", 2).cast("decimal(18,2)").alias("catalogue_cost"))
 
+    @cached_property
+    def products_with_cost(self) -> DataFrame:
+        return self.raw.raw_products.join(self.product_costs, "product_id", "left")
+
     @cached_property
     def dim_product(self) -> DataFrame:
-        products = self.raw.raw_products
-        with_cost = products.join(self.product_costs, "product_id", "left")
+        with_cost = self.products_with_cost
         median = exact_median_decimal(with_cost.filter(F.col("catalogue_cost").isNotNull()), "catalogue_cost")
         return with_scalars(with_cost, median).select(
             "product_id",
@@ -154,11 +155,17 @@ class Star:
     # -- orders ------------------------------------------------------------------------------
     @cached_property
     def orders_dedup(self) -> DataFrame:
-        return latest_per_key(self.raw.raw_orders, ["order_id"], ["extracted_at"], mostly_unique=True)
+        """The latest state of each order, with the number of its raw rows as n_rows."""
+        return latest_per_key(self.raw.raw_orders, ["order_id"], ["extracted_at"], mostly_unique=True, copies="n_rows")
+
+    @cached_property
+    def order_items(self) -> DataFrame:
+        """The raw lines, and what their price and freight texts amount to."""
+        return self.raw.raw_order_items.withColumns({"price_amount": clean_money("price"), "freight_amount": clean_money("freight_value")})
 
     @cached_property
     def valid_items(self) -> DataFrame:
-        return valid_item_lines(self.raw.raw_order_items)
+        return valid_item_lines(self.order_items)
 
     @cached_property
     def orders_with_lines(self) -> DataFrame:
@@ -181,6 +188,18 @@ class Star:
         self.__dict__["orders_with_lines"] = reliable_checkpoint(self.orders_with_lines)
         return self
 
+    def pin_sources(self) -> "Star":
+        """Store what several tables are built from, each once, and then the orders: no raw table is read again but for
+        its number of rows, which Parquet tells without reading any.
+
+        The log then counts stored rows. Counts observed on the way would be wrong after the loss of an executor, as
+        a stage that runs again counts its rows again."""
+        for name in ("customers", "orders_dedup", "order_items", "products_with_cost"):
+            if name in self.__dict__:
+                raise RuntimeError(f"pin_sources() must run before {name} is built")
+            self.__dict__[name] = reliable_checkpoint(getattr(type(self), name).func(self))
+        return self.pin_orders()
+
     @cached_property
     def dim_date(self) -> DataFrame:
         bounds = self.fact_orders.agg(
@@ -230,13 +249,13 @@ class Star:
     def cleaning_log(self) -> DataFrame:
         raw = self.raw
         n = F.count(F.lit(1))
-        orders = with_scalars(raw.raw_orders.agg(n.alias("before")), self.orders_dedup.agg(n.alias("after")))
-        customers = with_scalars(
-            raw.raw_customers.agg(n.alias("before")), self.customers.agg(n.alias("after"), F.count_if(F.col("customer_state").isNull()).alias("nulls")))
+        before = F.coalesce(F.sum("n_rows"), F.lit(0)).alias("before")
+        orders = self.orders_dedup.agg(before, n.alias("after"))
+        customers = self.customers.agg(before, n.alias("after"), F.count_if(F.col("customer_state").isNull()).alias("nulls"))
         mapped = with_scalars(self.orders_dedup.agg(n.alias("before")), self.fact_orders.agg(n.alias("after")))
-        items = with_scalars(raw.raw_order_items.agg(n.alias("before")), self.valid_items.agg(n.alias("after")))
+        items = with_scalars(self.order_items.agg(n.alias("before")), self.valid_items.agg(n.alias("after")))
         trimmed_cat = strip("product_category_name")
-        products = raw.raw_products.join(self.product_costs, "product_id", "left").agg(
+        products = self.products_with_cost.agg(
             n.alias("rows"), F.count_if(trimmed_cat.isNull() | (trimmed_cat == "")).alias("cat"),
             F.count_if(F.col("catalogue_cost").isNull()).alias("cost"))
         sellers = raw.raw_sellers.agg(n.alias("rows"), F.count_if(F.col("seller_city").isNull()).alias("nulls"))
@@ -285,9 +304,10 @@ def write_star(star: Star, out_dir: str) -> dict[str, str]:
     """Write the eight star tables (overwrite), the order lines that the cleaning drops, each with its
     reason, and the cleaning log as JSON; return their paths.
 
-    The conformed orders are pinned first, so the dependent tables do not rebuild them.
+    What several tables are built from is stored first, and the log counts the written tables, so the load reads
+    each raw table once.
     """
-    star.pin_orders()
+    star.pin_sources()
     paths = {}
     for name in STAR_TABLES:
         df = star.table(name)
@@ -296,7 +316,8 @@ def write_star(star: Star, out_dir: str) -> dict[str, str]:
             paths[name] = write_table(df, out_dir, name, [PURCHASE_MONTH])
         else:
             paths[name] = write_table(df, out_dir, name)
-    paths["quarantined_order_items"] = write_table(invalid_item_quarantine(star.raw.raw_order_items, star.fact_orders), out_dir,
+            star.__dict__[name] = star.spark.read.parquet(paths[name])
+    paths["quarantined_order_items"] = write_table(invalid_item_quarantine(star.order_items, star.fact_orders), out_dir,
                                                    "quarantined_order_items")
     log_path = os.path.join(out_dir, "cleaning_log")
     star.cleaning_log.coalesce(1).write.mode("overwrite").json(log_path)

@@ -109,7 +109,7 @@ def test_quarantine_covers_every_dropped_line(spark):
     from ledgerline.plans.quality import invalid_item_quarantine
 
     star = _star(spark)
-    quarantined = invalid_item_quarantine(star.raw.raw_order_items, star.fact_orders)
+    quarantined = invalid_item_quarantine(star.order_items, star.fact_orders)
     reasons = {(r.order_id, r.order_item_id): r.reason for r in quarantined.collect()}
     assert reasons == {("o2", 1): "negative_price", ("o9", 1): "unknown_order"}
     kept = star.fact_order_items.count()

@@ -12,16 +12,12 @@ from ledgerline.plans.star import FACT_ORDER_COLUMNS, Star
 from ledgerline.sources.csv_extract import load_csv_extract, load_report, read_broken_records
 from ledgerline.sources.order_months import read_order_months, refresh_order_months
 from ledgerline.sources.raw import RAW_SCHEMAS, RawTables
-from ledgerline.sources.star import StarFiles
+from ledgerline.sources.star import STAR_TABLES, StarFiles
 from ledgerline.streaming.orders import conform_extract, merge_order_extract, read_order_table
-from tests.compare import diff_rows
+from tests.compare import diff_rows, same_rows
 from tests.fixtures import customer, item, order, raw_tables
 
 
-def same_rows(left, right):
-    return left.exceptAll(right).count() == 0 and right.exceptAll(left).count() == 0
-
-
 def test_csv_cells_arrive_unchanged_and_broken_records_are_set_aside(spark):
     work = tempfile.mkdtemp(prefix="ledgerline-csv-")
     for name, schema in RAW_SCHEMAS.items():
@@ -109,6 +105,16 @@ def stored_star(spark, sf_odd):
     return folder
 
 
+def test_a_load_reads_each_raw_table_once(spark, sf_odd, stored_star):
+    star = Star.from_raw(spark, sf_odd).pin_sources()
+    raw_files = {f for name in ("raw_orders", "raw_customers", "raw_order_items", "raw_products", "raw_product_costs") for f in getattr(star.raw, name).inputFiles()}
+    for name in STAR_TABLES:
+        assert not raw_files & set(star.table(name).inputFiles()), name
+    assert raw_files & set(Star.from_raw(spark, sf_odd).fact_order_items.inputFiles())
+    log = spark.read.schema(star.cleaning_log.schema).json(os.path.join(stored_star, "cleaning_log"))
+    assert same_rows(log, Star.from_raw(spark, sf_odd).cleaning_log) and log.count() == 9
+
+
 @pytest.mark.parametrize("name", ["rfm_segment_summary", "measures_by_seller_state", "revenue_mtd", "payment_summary", "ttest_slow_states", "dq_primary_keys"])
 def test_a_stored_star_gives_what_the_extract_gives(spark, sf_odd, stored_star, name):
     job = getattr(jobs, name)
