@@ -49,7 +49,7 @@ class NoticeFinder:
         self.notices = []
         for k, (notice, label) in enumerate(notices.items()):
             errors = len(notice) // LETTERS_PER_ERROR
-            self.notices.append((regex.compile(f"(?b)(?:{regex.escape(notice)}){{e<={errors}}}"), len(notice), errors, label))
+            self.notices.append((regex.compile(f"(?e)(?:{regex.escape(notice)}){{e<={errors}}}"), len(notice), errors, label))
             for start, piece in _pieces(notice, errors):
                 at.setdefault(piece, []).append((k, start))
         for piece, places in at.items():
@@ -60,22 +60,14 @@ class NoticeFinder:
         """Places of the phrases: first word, number of words, label."""
         found = []
         for phrase, label in self.first_words.items():
-            at = plain.find(phrase)
+            at, counted, blanks = plain.find(phrase), 0, 0
             while at >= 0:
-                found.append((plain.count(b" ", 0, at + 1) - 1, phrase.count(b" ") - 1, label))
+                blanks += plain.count(b" ", counted, at + 1)
+                counted = at + 1
+                found.append((blanks - 1, phrase.count(b" ") - 1, label))
                 at = plain.find(phrase, at + 1)
         return found
 
-    @staticmethod
-    def _matches(pattern: regex.Pattern, text: str, start: int, end: int) -> Iterator[regex.Match]:
-        """The best match between two places, and those before and after it."""
-        open_parts = [(start, end)]
-        while open_parts:
-            a, b = open_parts.pop()
-            if m := pattern.search(text, a, b):
-                yield m
-                open_parts += [(a, m.start()), (m.end(), b)]
-
     def similar(self, text: str) -> list[tuple[int, int, str, float]]:
         """Notices with errors: first character, end, label and score."""
         windows: dict[int, list[list[int]]] = {}
@@ -92,7 +84,7 @@ class NoticeFinder:
         for k, spans in windows.items():
             pattern, size, _, label = self.notices[k]
             for a, b in spans:
-                found += [(m.start(), m.end(), label, 1 - sum(m.fuzzy_counts) / size) for m in self._matches(pattern, text, max(0, a), b)]
+                found += [(m.start(), m.end(), label, 1 - sum(m.fuzzy_counts) / size) for m in pattern.finditer(text, max(0, a), b)]
         return sorted(found)
 
 

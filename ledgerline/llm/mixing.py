@@ -77,7 +77,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[int], block_words: int = BLOC
 
     The first has one row per row of ``docs``: row_no (its place in the order of the streams), doc_id,
     size in words, source_size, target of the source in words, and taken, the words that the mixture
-    takes of it, repeats counted. The second has the pieces: row_no, from_word, words and uses.
+    takes of it, repeats counted. The second has the pieces: row_no, from_word, words, uses and shards, the
+    output shard of each use.
 
     A null text has no words and is never taken; null is a source of its own. Repeated rows count
     each. Reruns give the same mixture. An empty table gives empty results."""
@@ -96,8 +97,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[int], block_words: int = BLOC
               .withColumn("_from", F.greatest("_first", F.col("block") * F.col("block_words")))
               .withColumn("words", F.least(F.col("_last") + 1, (F.col("block") + 1) * F.col("block_words")) - F.col("_from"))
               .select("source_no", "block", "row_no", (F.col("_from") - F.col("_first")).alias("from_word"), "words"))
-    uses = mixture_slots(sources).groupBy("source_no", "block").agg(F.count("*").alias("uses"))
-    used = stored(pieces.join(uses, ["source_no", "block"]).select("row_no", "from_word", "words", "uses"), "pieces")
+    uses = mixture_slots(sources).groupBy("source_no", "block").agg(F.count("*").alias("uses"), F.sort_array(F.collect_list("shard")).alias("shards"))
+    used = stored(pieces.join(uses, ["source_no", "block"]).select("row_no", "from_word", "words", "uses", "shards"), "pieces")
     taken = used.groupBy("row_no").agg(F.sum(F.col("words") * F.col("uses")).alias("taken"))
     counts = (placed.join(taken, "row_no", "left")
               .select("row_no", "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))

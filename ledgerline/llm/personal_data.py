@@ -22,17 +22,26 @@ FORMS = {
 }
 # Strings that may be an identifier in another form: an address without a domain, or a number.
 CANDIDATE = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++|[0-9](?:[\x20().-]{0,2}+[0-9]){5,}+"
-CONTEXT_CHARACTERS = 48
-ROUNDS = 3
+# What a string without a fixed form keeps of its pattern's score. Without loss, a pattern would end up proving itself.
+PASSED_ON = 0.8
+# Scores have settled when none rises by more than this.
+SETTLED = 0.01
 LEAST_SEEDS = 5
 LEAST_SCORE = 0.8
 
 
 def _matches(text: Column, pattern: str, no: int) -> Column:
-    """All matches in order, each with the number of characters since the last one."""
-    gaps = F.transform(F.split(text, pattern, -1), F.length)
+    """All matches in order, each with the number of characters since the last one, and the last two words in these."""
+    gaps = F.split(text, pattern, -1)
     return F.transform(F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value")),
-                       lambda x, at: F.struct(F.lit(no).alias("kind"), at.alias("at"), x["gap"].alias("gap"), x["value"].alias("value")))
+                       lambda x, at: F.struct(F.lit(no).alias("kind"), at.alias("at"), F.length(x["gap"]).alias("gap"), x["value"].alias("value"),
+                                              F.when(x["value"].isNotNull(), _last_words(x["gap"])).alias("pattern")))
+
+
+def _last_words(text: Column) -> Column:
+    """The last two words in lower case, joined by a blank, or null if there are fewer."""
+    words = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]++"), F.lit(0))
+    return F.when(F.size(words) > 1, F.lower(F.array_join(F.slice(words, -2, 2), " ")))
 
 
 def _digits(value: Column) -> Column:
@@ -60,46 +69,40 @@ def _valid(kind: Column, value: Column) -> Column:
 
 def matches(docs: DataFrame) -> DataFrame:
     """Valid matches of the fixed forms (kind 0 to 3) and of ``CANDIDATE`` (kind 4): doc_id, kind, start, end,
-    value, and the two words before, in lower case. Positions count code points."""
+    value, and pattern, the two words before, or null where fewer stand between it and the last match. Positions
+    count code points."""
     text = F.coalesce(F.col("text"), F.lit(""))
     kinds = [*FORMS.values(), CANDIDATE]
-    found = docs.select("doc_id", F.col("text"), F.explode(F.flatten(F.array(*(_matches(text, p, k) for k, p in enumerate(kinds))))).alias("m"))
+    found = docs.select("doc_id", F.explode(F.flatten(F.array(*(_matches(text, p, k) for k, p in enumerate(kinds))))).alias("m"))
     # The gap after the last match has no value.
     raw = found.where("m.value IS NOT NULL").select("doc_id", "m.*")
     before = Window.partitionBy("doc_id", "kind").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     end = F.sum(F.col("gap") + F.length("value")).over(before)
     placed = raw.withColumn("end", end.cast("long")).withColumn("start", F.col("end") - F.length("value"))
-    return placed.where(_valid(F.col("kind"), F.col("value"))).select("doc_id", "kind", "start", "end", "value")
-
+    return placed.where(_valid(F.col("kind"), F.col("value"))).select("doc_id", "kind", "start", "end", "value", "pattern")
 
-def _with_context(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Add the two words before each span, joined, or null where fewer stand there."""
-    before = F.substring(F.col("text"), F.greatest(F.col("start") - CONTEXT_CHARACTERS + 1, F.lit(1)).cast("int"),
-                         F.least(F.col("start"), F.lit(CONTEXT_CHARACTERS)).cast("int"))
-    words = F.regexp_extract(F.lower(before), r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]+[^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$", 1)
-    return spans.join(docs.select("doc_id", "text"), "doc_id").select(spans["*"], F.nullif(words, F.lit("")).alias("pattern"))
 
-
-def learned_patterns(places: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def learned_patterns(places: DataFrame, settled: float = SETTLED) -> DataFrame:
     """``places`` (pattern, value, seed: kind or null) to pattern, kind, score and seeds.
 
     A string that is a seed of a kind has score 1 for it. Others start at 0 and take, in each round, the
-    score of their best pattern that precedes enough seeds; a pattern has the mean of its strings."""
+    score of their best pattern that precedes enough seeds, times ``PASSED_ON``; a pattern has the mean of its strings. Scores only rise,
+    and the rounds end when none rises by more than ``settled``."""
     edges = stored(places.where("pattern IS NOT NULL").groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "edges")
     kinds = stored(edges.where("seed IS NOT NULL").groupBy("pattern", F.col("seed").alias("kind")).agg(F.count("*").alias("seeds"))
                    .where(F.col("seeds") >= LEAST_SEEDS), "pattern-kinds")
     graph = stored(edges.join(kinds, "pattern").withColumn("known", F.coalesce((F.col("seed") == F.col("kind")).cast("double"), F.lit(0.0))), "graph")
-    scores = None
-    for _ in range(rounds):
-        if scores is None:
-            valued = graph.withColumn("score", F.col("known"))
-        else:
-            strings = graph.join(scores.select("pattern", "kind", "score"), ["pattern", "kind"]).groupBy("value", "kind").agg(F.max("score").alias("score"))
-            valued = graph.join(strings, ["value", "kind"]).withColumn("score", F.greatest("known", "score"))
+    def scored(valued: DataFrame) -> DataFrame:
+        return stored(valued.groupBy("pattern", "kind").agg(F.avg("score").alias("score"), F.max("seeds").alias("seeds"), F.max("last").alias("last")),
+                      "pattern-scores")
+
+    scores = scored(graph.withColumns({"score": F.col("known"), "last": F.lit(0.0)}))
+    while not scores.where(F.col("score") > F.col("last") + settled).isEmpty():
         last = scores
-        scores = stored(valued.groupBy("pattern", "kind").agg(F.avg("score").alias("score"), F.max("seeds").alias("seeds")), "pattern-scores")
-        if last is not None:
-            discard(last)
+        rated = graph.join(last.select("pattern", "kind", F.col("score").alias("last")), ["pattern", "kind"])
+        strings = rated.groupBy("value", "kind").agg((F.max("last") * PASSED_ON).alias("score"))
+        scores = scored(rated.join(strings, ["value", "kind"]).withColumn("score", F.greatest("known", "score")))
+        discard(last)
     discard(edges, kinds, graph)
     return scores
 
@@ -116,7 +119,7 @@ def find_personal_data(docs: DataFrame, least_score: float = LEAST_SCORE) -> Dat
     base, others = found.where("kind < 4"), found.where("kind = 4")
     taken = base.select("doc_id", F.col("start").alias("_start"), F.col("end").alias("_end"))
     free = others.join(taken, (others["doc_id"] == taken["doc_id"]) & (taken["_start"] < others["end"]) & (others["start"] < taken["_end"]), "left_anti")
-    places = stored(_with_context(docs, base.unionByName(free)).withColumn("seed", F.when(F.col("kind") < 4, F.col("kind"))).drop("kind"), "places")
+    places = stored(base.unionByName(free).withColumn("seed", F.when(F.col("kind") < 4, F.col("kind"))).drop("kind"), "places")
     patterns = learned_patterns(places.select("pattern", "value", "seed"))
     best = patterns.where(F.col("score") >= least_score).groupBy("pattern").agg(F.max_by("kind", F.struct("score", "seeds", -F.col("kind"))).alias("kind"))
     more = places.where("seed IS NULL").join(best, "pattern").select("doc_id", "kind", "start", "end", F.lit(False).alias("base"))

@@ -93,8 +93,9 @@ def test_shards_are_balanced_and_gapless(docs, no_docs, texts):
 
 
 def test_mixture_comes_near_its_targets_and_gives_real_text(docs, no_docs, texts):
-    counts, _ = mix_sources(docs, (5, 2, 1), block_words=8)
+    counts, pieces = mix_sources(docs, (5, 2, 1), block_words=8)
     rows = counts.collect()
+    assert pieces.count() == pieces.where("size(shards) = uses").count() > 0
     taken, target = Counter(), {}
     for r in rows:
         assert r.taken <= 3 * r.size

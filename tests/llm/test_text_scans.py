@@ -56,12 +56,14 @@ def test_personal_data_by_form_and_by_context(spark, no_docs):
     # Invented addresses and numbers.
     seeds = [(k, f"Please write to user{k}@mail.example.com now") for k in range(12)]
     rows = seeds + [(50, "Please write to admin@intranet now"), (51, "é 😀 call +1 (017) 555-7713, 97.51.17.173 or 300.1.1.1"), (52, None), (53, ""),
-                    (54, "4111 1111 1111 1111 and 4111 1111 1111 1112"), (55, "a@b.cd%x@y.zz a@b." + "c." * 5000 + "d"), (56, "9" * 30_000)]
+                    (54, "4111 1111 1111 1111 and 4111 1111 1111 1112"), (55, "a@b.cd%x@y.zz a@b." + "c." * 5000 + "d"), (56, "9" * 30_000),
+                    (57, "Please write" + " \n" * 60 + "to admin@intranet now"), (58, "Please go to admin@intranet2 now")]
     got = {}
     for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect():
         got.setdefault(r.doc_id, set()).add((r.kind, r.start, r.end, r.base))
     text = dict(rows)
     assert got[50] == {("email", 16, 30, False)}
+    assert got[57] == {("email", 135, 149, False)} and 58 not in got
     assert got[51] == {("phone", 9, 26, True), ("ip", 28, 40, True)}
     assert got[54] == {("card", 0, 19, True)}
     mails = {("email", m.start(), m.end(), True) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text[55])}
@@ -77,4 +79,9 @@ def test_licences_exact_and_with_errors(spark, no_docs):
     assert [n.label for n in got[2].notices] == ["gpl"] and got[2].notices[0].score < 1
     assert [got[k].n_words for k in (3, 4, 5)] == [0, 3, 1] and not any(got[k].places or got[k].notices for k in (3, 4, 5))
     assert [(n.start, n.end, n.score == 1) for n in got[6].notices] == [(0, 18, False), (19, 38, True)]
+    many = spark.createDataFrame([(1, "Under the MIT license, " * 40_000)], "doc_id long, text string")
+    found = find_licenses(many).first()
+    assert [p.first_word for p in found.places] == list(range(0, 160_000, 4)) and found.n_words == 160_000
+    repeated = spark.createDataFrame([(1, "all rights reserved al rights reserved " * 5_000)], "doc_id long, text string")
+    assert [n.start for n in find_licenses(repeated).first().notices] == [k * 39 + at for k in range(5_000) for at in (0, 20)]
     assert find_licenses(no_docs).count() == 0
