@@ -98,9 +98,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[int], block_words: int = BLOC
               .withColumn("words", F.least(F.col("_last") + 1, (F.col("block") + 1) * F.col("block_words")) - F.col("_from"))
               .select("source_no", "block", "row_no", (F.col("_from") - F.col("_first")).alias("from_word"), "words"))
     uses = mixture_slots(sources).groupBy("source_no", "block").agg(F.count("*").alias("uses"), F.sort_array(F.collect_list("shard")).alias("shards"))
-    used = stored(pieces.join(uses, ["source_no", "block"]).select("row_no", "from_word", "words", "uses", "shards"), "pieces")
+    # Both sides of these joins grow with the corpus, whatever their compressed files suggest, so neither is broadcast.
+    used = stored(pieces.join(uses.hint("merge"), ["source_no", "block"]).select("row_no", "from_word", "words", "uses", "shards"), "pieces")
     taken = used.groupBy("row_no").agg(F.sum(F.col("words") * F.col("uses")).alias("taken"))
-    counts = (placed.join(taken, "row_no", "left")
+    counts = (placed.join(taken.hint("merge"), "row_no", "left")
               .select("row_no", "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
     return counts, used
 
@@ -113,7 +114,7 @@ def mixed_documents(docs: DataFrame, weights: Sequence[int], block_words: int =
     Documents that the mixture doesn't take, or without words, have no row. doc_id must be a key."""
     counts, pieces = mix_sources(docs, weights, block_words)
     parts = F.sort_array(F.collect_list(F.struct("from_word", "words", "uses")))
-    taken = (pieces.join(counts.select("row_no", "doc_id"), "row_no").groupBy("doc_id")
+    taken = (pieces.join(counts.select("row_no", "doc_id").hint("merge"), "row_no").groupBy("doc_id")
              .agg(parts.alias("_parts"), F.max("uses").alias("_most")))
 
     def end(part: Column) -> Column:
