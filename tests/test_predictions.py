@@ -15,6 +15,7 @@ from ledgerline.plans.cohorts import repurchase_by_first_category
 from ledgerline.plans.predictions import category_revenue_forecast, complete_months, repeat_purchase_probability, seasonal_forecast
 from ledgerline.plans.reviews import review_complaint_words
 from ledgerline.plans.star import Star
+from tests.compare import same_rows
 
 ORDERS = ("order_id string, customer_unique_id string, order_status string, order_purchase_timestamp timestamp_ntz, order_purchase_date date, "
           "order_value decimal(18,2), delivery_delay_days double")
@@ -146,3 +147,13 @@ def test_risk_of_orders_under_way(spark, sf_odd):
     got = jobs.late_delivery_risk(spark, sf_odd).collect()
     assert len(got) == star.fact_orders.where("order_status NOT IN ('delivered', 'canceled', 'unavailable')").count()
     assert all(r.late_probability is None or 0 < r.late_probability < 1 for r in got)
+
+
+def test_features_of_orders_are_built_once(spark, sf_odd):
+    assert not jobs.late_delivery_risk(spark, sf_odd).inputFiles()  # scores come from the stored features, not from the extract again
+
+
+def test_lines_of_dropped_orders_change_no_category(spark, sf_odd):
+    a = jobs.analytics(spark, sf_odd)
+    kept = a.star.fact_orders.select("order_id").join(a._category_of_order, "order_id")
+    assert same_rows(kept, a.dominant_category_per_order)
