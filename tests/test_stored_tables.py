@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline import jobs
-from ledgerline.plans.reports import findings_report, read_findings
+from ledgerline.plans.reports import findings_report, read_findings, write_marts
 from ledgerline.plans.star import FACT_ORDER_COLUMNS, Star
 from ledgerline.sources.csv_extract import load_csv_extract, load_report, read_broken_records
 from ledgerline.sources.order_months import read_order_months, refresh_order_months
@@ -147,3 +147,13 @@ def test_report_of_a_document_with_missing_figures(spark):
     spark.createDataFrame([('{"gini": {"gini": 0.12345}, "segments": [], "top_shares": [{"top_fraction": 0.2, "top_share_pct": 50.0}]}',)], "value string").write.text(path)
     got = {r.figure: r.value for r in findings_report(read_findings(spark, path)).collect()}
     assert len(got) == 12 and {k: v for k, v in got.items() if v is not None} == {"gini_coefficient": 0.1235, "top_20pct_customers_revenue_share": 50.0}
+
+
+def test_findings_build_on_the_written_marts(spark, sf_small):
+    out = tempfile.mkdtemp(prefix="ledgerline-marts-")
+    a = jobs.pinned_analytics(spark, sf_small)
+    write_marts(a, out)
+    assert not a.order_review_dataset.inputFiles()  # stored once for all analyses of reviews
+    assert {path.split("/")[-2] for path in a.at_risk_customers.inputFiles()} == {"at_risk_customers"}
+    assert {path.split("/")[-2] for path in a.top_segment_revenue_pct.inputFiles()} == {"customer_rfm"}
+    assert same_rows(a.rfm_segments, jobs.rfm_segments(spark, sf_small))
