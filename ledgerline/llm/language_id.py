@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import added_in_steps
+from ledgerline.llm.tables import added_in_steps, small_batches
 from ledgerline.llm.word_arrays import mix
 
 # Documents of each language that training reads at most, chosen by a hash of their id.
@@ -124,7 +124,9 @@ def train(labelled: DataFrame, per_language: int = TRAINING_DOCUMENTS) -> Langua
 
     schema = "k int, sequences binary, scripts binary"
     sequences, scripts = np.zeros((SLOTS, len(languages))), np.zeros((len(_SCRIPT_NO), len(languages)))
-    for row in added_in_steps(sample.mapInPandas(count, schema), "k", add).collect():
+    with small_batches(sample.sparkSession):
+        rows = added_in_steps(sample.mapInPandas(count, schema), "k", add).collect()
+    for row in rows:
         sequences[:, row.k] = np.frombuffer(row.sequences, np.int32)
         scripts[:, row.k] = np.frombuffer(row.scripts, np.int32)
     used = scripts >= 0.01 * scripts.sum(axis=0)

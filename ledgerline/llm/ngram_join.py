@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.tables import added_in_steps, concat, discard, small_side, stored
+from ledgerline.llm.tables import added_in_steps, concat, discard, small_batches, small_side, stored
 from ledgerline.llm.word_arrays import WordHasher, mix, row_slices, shingles
 
 # Counters of the frequency sketch. N-grams share counters; that only blurs the order, never the result.
@@ -48,7 +48,9 @@ def _frequencies(texts: DataFrame, n: int) -> np.ndarray:
 
     out = np.zeros((COUNTERS // _BLOCK, _BLOCK), np.int64)
     schema = "block int, counts binary"
-    for row in added_in_steps(texts.select("text").mapInArrow(count, schema), "block", add).collect():
+    with small_batches(texts.sparkSession):
+        rows = added_in_steps(texts.select("text").mapInArrow(count, schema), "block", add).collect()
+    for row in rows:
         out[row.block] = np.frombuffer(row.counts, np.int64)
     return np.minimum(out.ravel(), 2**31 - 1).astype(np.int32)
 

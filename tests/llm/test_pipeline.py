@@ -1,3 +1,5 @@
+import pyarrow as pa
+
 import corpus_pipeline
 from ledgerline.llm.queries import document_copies
 from ledgerline.llm.tables import stored
@@ -26,3 +28,15 @@ def test_texts_in_languages_without_a_label_go(spark):
 def test_pipeline_over_a_folder(spark, sf_small, sf_odd):
     assert corpus_pipeline.run(spark, sf_odd).where("n_tokens > 0").count() > 0
     assert document_copies(spark, sf_small).count() > 0
+
+
+def test_stored_tables_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    found = stored(spark.range(0, 5000, 1, 1).mapInArrow(sizes, "n long"), "sizes")
+    assert [r.n for r in found.collect()] == [1000] * 5
+    assert spark.conf.get(setting) == before
